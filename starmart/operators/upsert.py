@@ -81,7 +81,10 @@ def latest_per_key(
 
 
 def merge_upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str] = ORDER_KEY
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str] = ORDER_KEY,
+    version_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Upsert ``source`` into ``target`` on ``keys``; nothing is deleted.
 
@@ -90,6 +93,11 @@ def merge_upsert(
     match are added once; other target rows stay as they are.  ``source``
     must be unique and non-null on ``keys`` (see ``require_valid_keys``).
     Merging the same source twice gives the same result as once.
+
+    With ``version_columns`` (present in both frames) a matched source row
+    wins only if its version is greater than the target row's, or the target
+    row has none; merges then commute, so micro-batches may arrive in any
+    grouping or order.
     """
     keys = list(keys)
     columns = target.columns
@@ -102,11 +110,15 @@ def merge_upsert(
         eq = keyed[k] == src[f"_s_{k}"]
         cond = eq if cond is None else (cond & eq)
     joined = keyed.join(src, cond, "full")
+    take = F.col("_s_hit")
+    if version_columns:
+        newer = F.struct(*[F.col(f"_s_{c}") for c in version_columns]) > F.struct(
+            *[keyed[c] for c in version_columns]
+        )
+        never_versioned = keyed[version_columns[0]].isNull()
+        take = take & (never_versioned | newer)
     merged = joined.select(
-        *[
-            F.when(F.col("_s_hit"), F.col(f"_s_{c}")).otherwise(keyed[c]).alias(c)
-            for c in columns
-        ]
+        *[F.when(take, F.col(f"_s_{c}")).otherwise(keyed[c]).alias(c) for c in columns]
     )
     return merged.unionByName(target.where(_any_null(keys)))
 

@@ -213,3 +213,11 @@ def customer_order_history_job(spark: SparkSession, source_dir: str) -> DataFram
 def email_name_variants_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Emails appearing under more than one spelling of a name."""
     return email_name_variants(read_source(spark, source_dir, "silver_current"))
+
+
+def customer_identity_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer members grouped into identities by shared email or by name."""
+    from starmart.operators.dimensions import dim_customer
+    from starmart.operators.identity import identity_clusters
+
+    return identity_clusters(dim_customer(read_source(spark, source_dir, "silver_current")))
