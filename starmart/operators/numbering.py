@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,12 +37,18 @@ def number_members(
     spark = members.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
-    positioned = (
-        members.repartitionByRange(n, *ordering)
-        .sortWithinPartitions(*ordering)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    # The range sample and the checkpoint write both read the members; keep
+    # them so the upstream distinct runs once (a lost block is recomputed).
+    cached = members.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        positioned = (
+            cached.repartitionByRange(n, *ordering)
+            .sortWithinPartitions(*ordering)
+            .withColumn("_pos", F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        cached.unpersist()
     tagged = positioned.withColumns(
         {
             "_range": F.shiftright("_pos", _PARTITION_SHIFT),
