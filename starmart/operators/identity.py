@@ -4,12 +4,13 @@ Links are never materialised as all pairs within a group.  Every member of an
 email group (or of a name group that has a member without email) is linked
 to the group's smallest key only, a star with the same connectivity.  The
 components are then found by iterative minimum-label propagation over these
-edges, each round a pair of equi-joins and an aggregate; rounds are
-checkpointed to keep the lineage short and stop when no label changes.
+edges, each round a pair of equi-joins and an aggregate, until no label
+changes.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,29 +39,42 @@ def identity_edges(members: DataFrame, key: str = "customer_key") -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``, computing it once (kept in memory while written)."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def connected_components(
     nodes: DataFrame, edges: DataFrame, key: str, max_rounds: int = 100
 ) -> DataFrame:
-    """(key, component) where component is the smallest key reachable."""
-    labels = nodes.select(F.col(key).alias("node"), F.col(key).alias("label")).checkpoint()
-    edges = edges.checkpoint()
+    """(key, component) where component is the smallest key reachable.
+
+    Each round offers every node's label to its neighbours and keeps the
+    smallest; the round's labels are checkpointed, so plans stay small and a
+    lost executor recomputes at most one round.
+    """
+    edges = _stored(edges)
+    labels = nodes.select(F.col(key).alias("node"), F.col(key).alias("label"))
     for _ in range(max_rounds):
         offers = edges.join(labels, edges["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
         best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
+        updated = _stored(
+            labels.join(best, "node", "left").select(
+                "node",
+                F.least("label", F.coalesce("offer", "label")).alias("label"),
+                F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_changed"),
+            )
+        )
         labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity clusters did not converge")
-    return labels.select(F.col("node").alias(key), F.col("label").alias("component"))
+        if updated.where(F.col("_changed")).limit(1).count() == 0:
+            return labels.select(F.col("node").alias(key), F.col("label").alias("component"))
+    raise RuntimeError("identity clusters did not converge")
 
 
 def identity_clusters(members: DataFrame, key: str = "customer_key") -> DataFrame:

@@ -179,6 +179,12 @@ def missing_key_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_consistency_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Post-build checks of the star built from the current silver table."""
+    """Post-build checks of the star built from the current silver table.
+
+    The gold tables are written first and checked as written, so the fact's
+    joins run once.
+    """
     silver = _silver(spark, source_dir)
-    return consistency_checks(silver, build_star(silver))
+    store = TableStore(spark)
+    star = publish_gold(store, build_star(silver))
+    return consistency_checks(silver, star)
