@@ -16,31 +16,25 @@ def data_quality_report(landed: DataFrame) -> DataFrame:
     """Per landing: rows, repeats, header rows, null keys, bad dates, missing
     amounts and returns.
 
-    Landed rows are first collapsed to distinct full rows with a copy count (an
-    aggregate Spark combines map-side), the distinct rows are cleaned as the
-    silver load cleans them, and the per-landing sums weigh each distinct row
-    by its copies.
+    Landed rows equal in (batch_id, file_name, row_in_file) are copies of one
+    another, so the distinct rows of a landing are counted on those narrow
+    columns alone; every other figure is a conditional count that Spark
+    combines map-side, so the full rows are never shuffled.
     """
-    per_row = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    cleaned = clean_order_lines(per_row, carry=["batch_id", "order_date_raw", "_copies"])
-    w = F.col("_copies")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, w).otherwise(F.lit(0))).cast("bigint")
-
+    cleaned = clean_order_lines(landed, carry=["batch_id", "file_name", "row_in_file", "order_date_raw"])
     header = F.col("sales_order_number") == HEADER_TEXT
     null_key = F.col("sales_order_number").isNull() | F.col("line_number").isNull()
     bad_date = F.col("order_date_raw").isNotNull() & F.col("order_date").isNull()
     null_amount = F.col("quantity").isNull() | F.col("unit_price").isNull()
     negative = F.col("quantity") < 0
     return cleaned.groupBy("batch_id").agg(
-        F.sum(w).cast("bigint").alias("rows"),
-        (F.sum(w) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-        weighted(header).alias("header_rows"),
-        weighted(null_key).alias("null_key_rows"),
-        weighted(bad_date).alias("bad_date_rows"),
-        weighted(null_amount).alias("null_amount_rows"),
-        weighted(negative).alias("negative_quantity_rows"),
+        F.count(F.lit(1)).alias("rows"),
+        (F.count(F.lit(1)) - F.count_distinct("file_name", "row_in_file")).alias("repeated_rows"),
+        F.count_if(header).alias("header_rows"),
+        F.count_if(null_key).alias("null_key_rows"),
+        F.count_if(bad_date).alias("bad_date_rows"),
+        F.count_if(null_amount).alias("null_amount_rows"),
+        F.count_if(F.coalesce(negative, F.lit(False))).alias("negative_quantity_rows"),
     )
 
 
