@@ -59,6 +59,14 @@ class TableStore:
         self._repair(namespace, table)
         return self.spark.table(self.name(namespace, table))
 
+    def read_or(self, namespace: str, table: str, initial: DataFrame | None) -> DataFrame | None:
+        """The table if the store holds it, else ``initial`` (its current
+        contents kept elsewhere, e.g. the warehouse as last published)."""
+        self._repair(namespace, table)
+        if self.spark.catalog.databaseExists(self.database(namespace)) and self.exists(namespace, table):
+            return self.read(namespace, table)
+        return initial
+
     def row_count(self, namespace: str, table: str) -> int:
         return self.read(namespace, table).count()
 

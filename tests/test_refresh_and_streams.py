@@ -7,9 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans.refresh import REFRESH_STEPS, RefreshStopped, refresh_star
+from starmart.plans.refresh import REFRESH_STEPS, RefreshStopped, current_tables, refresh_star
 from starmart.plans.silver import SILVER, replay_landings
-from starmart.plans.warehouse import seed_warehouse
 from starmart.session import new_work_dir
 from starmart.sources.tables import TableStore, read_source
 from starmart.streaming.landing_stream import (
@@ -27,10 +26,7 @@ def multiset(df):
 
 
 def fresh_store(spark, source_dir):
-    store = TableStore(spark)
-    store.overwrite(read_source(spark, source_dir, "silver_current"), *SILVER)
-    seed_warehouse(store, spark, source_dir, ["dim_customer", "dim_product", "dim_date", "fact_sales"])
-    return store
+    return TableStore(spark)
 
 
 TABLES = [("silver", "orders"), ("gold", "dim_customer"), ("gold", "dim_product"), ("gold", "dim_date"),
@@ -42,7 +38,7 @@ TABLES = [("silver", "orders"), ("gold", "dim_customer"), ("gold", "dim_product"
 def clean_run(spark, sf0001):
     store = fresh_store(spark, sf0001)
     archives = read_source(spark, sf0001, "order_archives")
-    report = refresh_star(store, archives, f"{store.root}/bronze", LOADED)
+    report = refresh_star(store, archives, f"{store.root}/bronze", LOADED, current=current_tables(spark, sf0001))
     return {t: multiset(store.read(*t)) for t in TABLES}, report
 
 
@@ -52,9 +48,10 @@ def test_restart_after_stop_equals_clean_run(spark, sf0001, clean_run, stop_afte
     tables, _ = clean_run
     store = fresh_store(spark, sf0001)
     archives = read_source(spark, sf0001, "order_archives")
+    current = current_tables(spark, sf0001)
     with pytest.raises(RefreshStopped):
-        refresh_star(store, archives, f"{store.root}/bronze", LOADED, stop_after=stop_after)
-    refresh_star(store, archives, f"{store.root}/bronze", LOADED)
+        refresh_star(store, archives, f"{store.root}/bronze", LOADED, stop_after=stop_after, current=current)
+    refresh_star(store, archives, f"{store.root}/bronze", LOADED, current=current)
     for t in TABLES:
         assert multiset(store.read(*t)) == tables[t], t
 
@@ -67,10 +64,11 @@ def test_refresh_reports(clean_run):
 
 def test_per_landing_replay_equals_collapsed(spark, sf0001):
     landed = read_source(spark, sf0001, "landed_lines").where(F.col("batch_id") <= 12)
+    current = read_source(spark, sf0001, "silver_current")
     literal = fresh_store(spark, sf0001)
-    replay_landings(literal, landed, per_landing=True)
+    replay_landings(literal, landed, per_landing=True, initial=current)
     collapsed = fresh_store(spark, sf0001)
-    replay_landings(collapsed, landed)
+    replay_landings(collapsed, landed, initial=current)
     assert multiset(literal.read(*SILVER)) == multiset(collapsed.read(*SILVER))
 
 
@@ -95,7 +93,7 @@ def test_silver_stream_equals_replay_despite_restart(spark, sf0001):
         run_silver_stream(store, stream_of(spark, landed.schema, folder), checkpoint)
     streamed = store.read(*SILVER).drop("batch_id", "file_name", "row_in_file")
     expected = fresh_store(spark, sf0001)
-    replay_landings(expected, landed)
+    replay_landings(expected, landed, initial=read_source(spark, sf0001, "silver_current"))
     assert multiset(streamed) == multiset(expected.read(*SILVER))
 
 
