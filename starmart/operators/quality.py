@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import utc_date
+from starmart.functions import clean_text, parse_date, utc_date
 from starmart.operators.clean import clean_order_lines
 from starmart.sources.schemas import ORDER_KEY
 
@@ -38,6 +38,20 @@ def data_quality_report(landed: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_reason_raw():
+    """First failing reason of a raw landed row, or null when it can load:
+    a header row, a row without a usable key, or an unparseable date."""
+    order = clean_text("sales_order_number")
+    return (
+        F.when(order == HEADER_TEXT, F.lit("header"))
+        .when(order.isNull() | F.col("line_number").isNull(), F.lit("null_key"))
+        .when(
+            F.col("order_date_raw").isNotNull() & parse_date(clean_text("order_date_raw")).isNull(),
+            F.lit("bad_date"),
+        )
+    )
+
+
 def quarantine_reason(cleaned: DataFrame):
     """First failing reason of a cleaned row, or null when it can load."""
     return (

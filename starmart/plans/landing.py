@@ -186,19 +186,23 @@ def current_bronze_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_lines(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landed lines into (loadable rows, quarantine with first reason)."""
-    cleaned = cleaned_landed(landed, carry=LINE_ID + ["order_date_raw"])
-    tagged = cleaned.withColumn("reason", quality.quarantine_reason(cleaned))
-    loadable = tagged.where(F.col("reason").isNull()).drop("reason", "order_date_raw")
-    quarantined = tagged.where(F.col("reason").isNotNull()).select(*LINE_ID, "reason")
+    """Split landed lines into (loadable raw rows, quarantine with the first
+    failing reason).  Loadable rows are passed on unchanged."""
+    tagged = landed.withColumn("_reason", quality.quarantine_reason_raw())
+    loadable = tagged.where(F.col("_reason").isNull()).drop("_reason")
+    quarantined = tagged.where(F.col("_reason").isNotNull()).select(*LINE_ID, F.col("_reason").alias("reason"))
     return loadable, quarantined
 
 
 def quarantine_bad_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed rows that cannot be keyed or dated, written to a quarantine table."""
-    _, quarantined = quarantine_lines(_landed(spark, source_dir))
+    """Quarantine the landed rows that cannot be keyed or dated, load only the
+    others into the current silver table, and return the quarantine."""
+    from starmart.plans.silver import load_silver
+
+    loadable, quarantined = quarantine_lines(_landed(spark, source_dir))
     store = TableStore(spark)
     store.overwrite(quarantined, "bronze", "quarantine")
+    load_silver(store, loadable, LOAD_INSTANT, initial=read_source(spark, source_dir, "silver_current"))
     return store.read("bronze", "quarantine")
 
 

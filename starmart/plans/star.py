@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,6 +166,9 @@ def write_fact_with_audit(store: TableStore, fact: DataFrame) -> dict:
     store.overwrite(observed, "gold", "fact_sales")
     figures = audit.get
     store.last_missing_keys = figures
+    logging.getLogger("starmart").info(
+        "gold fact: %d rows, %d missing a dimension key", figures["fact_rows"], figures["missing_key_rows"]
+    )
     return figures
 
 
