@@ -78,7 +78,9 @@ SELECT 'dim_product', (SELECT count(*) FROM wh_dim_product) + (SELECT count(*) F
 UNION ALL
 SELECT 'dim_date', (SELECT count(*) FROM dim_date)
 UNION ALL
-SELECT 'fact_sales', (SELECT count(*) FROM wh_fact_sales) + (SELECT count(*) FROM src s WHERE NOT EXISTS (
+SELECT 'fact_sales', (SELECT count(*) FROM wh_fact_sales t LEFT JOIN src s
+                        ON t.sales_order_number = s.sales_order_number AND t.line_number = s.line_number)
+  + (SELECT count(*) FROM src s WHERE NOT EXISTS (
   SELECT 1 FROM wh_fact_sales t WHERE t.sales_order_number = s.sales_order_number AND t.line_number = s.line_number))
 """
 
