@@ -85,6 +85,7 @@ def merge_upsert(
     source: DataFrame,
     keys: Sequence[str] = ORDER_KEY,
     version_columns: Sequence[str] | None = None,
+    source_unique: bool = True,
 ) -> DataFrame:
     """Upsert ``source`` into ``target`` on ``keys``; nothing is deleted.
 
@@ -98,9 +99,16 @@ def merge_upsert(
     wins only if its version is greater than the target row's, or the target
     row has none; merges then commute, so micro-batches may arrive in any
     grouping or order.
+
+    With ``source_unique=False`` the source may repeat a key: a matched
+    target row still stays one row and takes the values of one source row
+    per key (the greatest, deterministically), while every source row of a
+    new key is added.
     """
     keys = list(keys)
     columns = target.columns
+    if not source_unique:
+        return _merge_repeating_source(target, source, keys)
     src = source.select(
         *[F.col(c).alias(f"_s_{c}") for c in columns], F.lit(True).alias("_s_hit")
     )
@@ -123,6 +131,25 @@ def merge_upsert(
     return merged.unionByName(target.where(_any_null(keys)))
 
 
+def _merge_repeating_source(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    columns = target.columns
+    payload = [c for c in columns if c not in keys]
+    one = source.groupBy(*keys).agg(F.max(F.struct(*payload)).alias("_v")).select(
+        *keys, *[F.col(f"_v.{c}").alias(c) for c in payload]
+    )
+    src = one.select(*[F.col(c).alias(f"_s_{c}") for c in columns], F.lit(True).alias("_s_hit"))
+    keyed = target.where(~_any_null(keys))
+    cond = None
+    for k in keys:
+        eq = keyed[k] == src[f"_s_{k}"]
+        cond = eq if cond is None else (cond & eq)
+    updated = keyed.join(src, cond, "left").select(
+        *[F.when(F.col("_s_hit"), F.col(f"_s_{c}")).otherwise(keyed[c]).alias(c) for c in columns]
+    )
+    added = source.select(*columns).join(keyed.select(*keys).distinct(), keys, "left_anti")
+    return updated.unionByName(added).unionByName(target.where(_any_null(keys)))
+
+
 def replace_groups(
     target: DataFrame, source: DataFrame, keys: Sequence[str] = ("sales_order_number",)
 ) -> DataFrame:

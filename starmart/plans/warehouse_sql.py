@@ -45,12 +45,18 @@ _TAKE = ",\n  ".join(
     f"CASE WHEN s.sales_order_number IS NULL THEN t.{c} ELSE s.{c} END AS {c}" for c in _FACT_COLS
 )
 
+_ONE_PER_KEY = ", ".join(f"{c} DESC NULLS LAST" for c in _FACT_COLS[2:] + ["etl_loaded_at"])
+_SOURCE = f"""
+src AS (SELECT * FROM c_fact WHERE sales_order_number IS NOT NULL AND line_number IS NOT NULL),
+src_one AS (SELECT * FROM src QUALIFY row_number() OVER (
+  PARTITION BY sales_order_number, line_number ORDER BY {_ONE_PER_KEY}) = 1)
+"""
+
 PUBLISH_FACT_BY_LINE_SQL = f"""
-WITH {STAR}, {CONFORMED},
-src AS (SELECT * FROM c_fact WHERE sales_order_number IS NOT NULL AND line_number IS NOT NULL)
+WITH {STAR}, {CONFORMED}, {_SOURCE}
 SELECT {_TAKE},
   CASE WHEN s.sales_order_number IS NULL THEN timezone('UTC', t.etl_loaded_at) ELSE s.etl_loaded_at END AS etl_loaded_at
-FROM wh_fact_sales t LEFT JOIN src s
+FROM wh_fact_sales t LEFT JOIN src_one s
   ON t.sales_order_number = s.sales_order_number AND t.line_number = s.line_number
 UNION ALL
 SELECT * FROM src s WHERE NOT EXISTS (
@@ -67,8 +73,7 @@ SELECT * FROM src
 """
 
 PUBLISH_WAREHOUSE_SQL = f"""
-WITH {STAR}, {CONFORMED},
-src AS (SELECT * FROM c_fact WHERE sales_order_number IS NOT NULL AND line_number IS NOT NULL)
+WITH {STAR}, {CONFORMED}, {_SOURCE}
 SELECT 'dim_customer' AS table_name,
   (SELECT count(*) FROM wh_dim_customer) + (SELECT count(*) FROM c_customer
      WHERE customer_key NOT IN (SELECT customer_key FROM wh_dim_customer)) AS row_count
@@ -78,8 +83,7 @@ SELECT 'dim_product', (SELECT count(*) FROM wh_dim_product) + (SELECT count(*) F
 UNION ALL
 SELECT 'dim_date', (SELECT count(*) FROM dim_date)
 UNION ALL
-SELECT 'fact_sales', (SELECT count(*) FROM wh_fact_sales t LEFT JOIN src s
-                        ON t.sales_order_number = s.sales_order_number AND t.line_number = s.line_number)
+SELECT 'fact_sales', (SELECT count(*) FROM wh_fact_sales)
   + (SELECT count(*) FROM src s WHERE NOT EXISTS (
   SELECT 1 FROM wh_fact_sales t WHERE t.sales_order_number = s.sales_order_number AND t.line_number = s.line_number))
 """

@@ -126,3 +126,13 @@ def test_booleans_are_never_numbers(spark):
     df = spark.createDataFrame([(True,)], "flag boolean")
     with pytest.raises(TypeError):
         conform_schema(df, [("flag", "int", None)])
+
+
+def test_repeated_source_keys_update_once_and_insert_each(spark):
+    target = silver(spark, GOLDEN_LINES[:2])
+    repeated = silver(spark, [GOLDEN_LINES[0], GOLDEN_LINES[0], "A9,1,2021-01-01,x,y@z,Bell,1,1,0",
+                              "A9,1,2021-01-01,x,y@z,Bell,1,1,0"], LATER)
+    once = merge_upsert(target, repeated, source_unique=False)
+    assert once.count() == 4
+    assert once.where(F.col("sales_order_number") == "A1").count() == 2
+    assert rows(merge_upsert(once, repeated, source_unique=False)) == rows(once)
