@@ -102,6 +102,16 @@ def test_landing_replaces_same_named_members_only(spark):
     assert all(not name.startswith("..") for name in os.listdir(os.path.dirname(bronze)))
 
 
+def test_empty_later_member_replaces_older(spark):
+    bronze = new_work_dir(spark, "bronze-test")
+    arch = archives_df(spark, [(1, {"1.csv": "old\n", "2.csv": "two\n"}), (2, {"1.csv": ""})])
+    land_members(latest_members(unzip_members(arch, keep=("fetched_at",), markers=True)), bronze)
+    assert [(r.member, r.line) for r in read_landed(spark, bronze).collect()] == [("2.csv", "two")]
+    again = archives_df(spark, [(3, {"2.csv": ""})])
+    land_members(latest_members(unzip_members(again, keep=("fetched_at",), markers=True)), bronze)
+    assert read_landed(spark, bronze).count() == 0
+
+
 def test_latest_archive_wins_within_one_landing(spark):
     arch = archives_df(spark, [(1, {"1.csv": "old\n"}), (2, {"1.csv": "new\n"})])
     got = [(r.archive_id, r.line) for r in latest_members(unzip_members(arch, keep=("fetched_at",))).collect()]
