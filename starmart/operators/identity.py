@@ -14,6 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import shared_dir
+
 
 def _star_edges(members: DataFrame, group: str, key: str) -> DataFrame:
     anchor = members.groupBy(group).agg(F.min(key).alias("_anchor"))
@@ -41,6 +43,7 @@ def identity_edges(members: DataFrame, key: str = "customer_key") -> DataFrame:
 
 def _stored(df: DataFrame) -> DataFrame:
     """Checkpoint ``df``, computing it once (kept in memory while written)."""
+    shared_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return cached.checkpoint(eager=True)

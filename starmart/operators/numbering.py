@@ -17,6 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import shared_dir
+
 # monotonically_increasing_id() keeps the partition id in the upper 31 bits.
 _PARTITION_SHIFT = 33
 _POSITION_MASK = (1 << _PARTITION_SHIFT) - 1
@@ -35,6 +37,7 @@ def number_members(
     ``partitions`` and of how the input was partitioned.
     """
     spark = members.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
     # The range sample and the checkpoint write both read the members; keep
