@@ -1,10 +1,10 @@
 """Keyed upserts without a row-level table format.
 
-A merge is expressed as one full outer join of the target with a source that
-is unique on the key: matched target rows take every source value, unmatched
-target rows stay, unmatched source rows are added once.  Target rows with a
-null key part can never match, so they bypass the join instead of piling up
-in the one shuffle partition that null keys hash to.
+A merge is a left outer join of the target with a source that is unique on
+the key (matched target rows take every source value, the others stay) plus
+the source rows whose key the target lacks.  Target rows with a null key part
+can never match, so they bypass the joins instead of piling up in the one
+shuffle partition that null keys hash to.
 """
 
 from __future__ import annotations
@@ -95,6 +95,11 @@ def merge_upsert(
     must be unique and non-null on ``keys`` (see ``require_valid_keys``).
     Merging the same source twice gives the same result as once.
 
+    The update is a left outer join of the target with the source, which
+    adaptive execution can split when one key holds many target rows; new
+    rows come from an anti join of the source with the target's distinct
+    keys, which are reduced map-side first.
+
     With ``version_columns`` (present in both frames) a matched source row
     wins only if its version is greater than the target row's, or the target
     row has none; merges then commute, so micro-batches may arrive in any
@@ -107,44 +112,27 @@ def merge_upsert(
     """
     keys = list(keys)
     columns = target.columns
+    payload = [c for c in columns if c not in keys]
+    one = source.select(*columns)
     if not source_unique:
-        return _merge_repeating_source(target, source, keys)
-    src = source.select(
-        *[F.col(c).alias(f"_s_{c}") for c in columns], F.lit(True).alias("_s_hit")
-    )
+        one = one.groupBy(*keys).agg(F.max(F.struct(*payload)).alias("_v")).select(
+            *keys, *[F.col(f"_v.{c}").alias(c) for c in payload]
+        )
+    src = one.select(*[F.col(c).alias(f"_s_{c}") for c in columns], F.lit(True).alias("_s_hit"))
     keyed = target.where(~_any_null(keys))
     cond = None
     for k in keys:
         eq = keyed[k] == src[f"_s_{k}"]
         cond = eq if cond is None else (cond & eq)
-    joined = keyed.join(src, cond, "full")
-    take = F.col("_s_hit")
+    take = F.col("_s_hit").isNotNull()
     if version_columns:
         newer = F.struct(*[F.col(f"_s_{c}") for c in version_columns]) > F.struct(
             *[keyed[c] for c in version_columns]
         )
         never_versioned = keyed[version_columns[0]].isNull()
         take = take & (never_versioned | newer)
-    merged = joined.select(
-        *[F.when(take, F.col(f"_s_{c}")).otherwise(keyed[c]).alias(c) for c in columns]
-    )
-    return merged.unionByName(target.where(_any_null(keys)))
-
-
-def _merge_repeating_source(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    columns = target.columns
-    payload = [c for c in columns if c not in keys]
-    one = source.groupBy(*keys).agg(F.max(F.struct(*payload)).alias("_v")).select(
-        *keys, *[F.col(f"_v.{c}").alias(c) for c in payload]
-    )
-    src = one.select(*[F.col(c).alias(f"_s_{c}") for c in columns], F.lit(True).alias("_s_hit"))
-    keyed = target.where(~_any_null(keys))
-    cond = None
-    for k in keys:
-        eq = keyed[k] == src[f"_s_{k}"]
-        cond = eq if cond is None else (cond & eq)
     updated = keyed.join(src, cond, "left").select(
-        *[F.when(F.col("_s_hit"), F.col(f"_s_{c}")).otherwise(keyed[c]).alias(c) for c in columns]
+        *[F.when(take, F.col(f"_s_{c}")).otherwise(keyed[c]).alias(c) for c in columns]
     )
     added = source.select(*columns).join(keyed.select(*keys).distinct(), keys, "left_anti")
     return updated.unionByName(added).unionByName(target.where(_any_null(keys)))
