@@ -52,21 +52,6 @@ def quarantine_reason_raw():
     )
 
 
-def quarantine_reason(cleaned: DataFrame):
-    """First failing reason of a cleaned row, or null when it can load."""
-    return (
-        F.when(F.col("sales_order_number") == HEADER_TEXT, F.lit("header"))
-        .when(
-            F.col("sales_order_number").isNull() | F.col("line_number").isNull(),
-            F.lit("null_key"),
-        )
-        .when(
-            F.col("order_date_raw").isNotNull() & F.col("order_date").isNull(),
-            F.lit("bad_date"),
-        )
-    )
-
-
 def duplicate_landings(landed: DataFrame) -> DataFrame:
     """Files landed more than once within one landing, with the copy factor."""
     grouped = landed.groupBy("batch_id", "file_name").agg(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import (
-    clean_text,
     date_key,
     line_amount,
     line_tax,
