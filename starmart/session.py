@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,3 +45,14 @@ def build_session(app_name: str = "starmart", master: str | None = None) -> Spar
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .getOrCreate()
     )
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    The result has no lineage: losing an executor later repeats none of the
+    work, and every reader sees the same rows.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
