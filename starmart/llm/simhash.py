@@ -82,7 +82,7 @@ def _forest(values: np.ndarray, distance: int) -> list[dict[str, int]]:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             at = reached.pop()
-            near = np.bitwise_count(rest ^ at) <= distance
+            near = np.bitwise_count((rest ^ at).view(np.uint64)) <= distance
             links += [{"src": int(x), "dst": int(at)} for x in rest[near]]
             reached += list(rest[near])
             rest = rest[~near]
