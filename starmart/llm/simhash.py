@@ -103,17 +103,17 @@ def near_links(values: DataFrame, distance: int) -> DataFrame:
         for batch in batches:
             yield pa.array([_forest(np.array(x, np.int64), distance) for x in batch.to_pylist()], kind)
 
-    masks = F.array(*[F.lit(m) for m in covering_masks(distance)])
-    keyed = values.select("value", F.posexplode(masks).alias("table", "mask")).select(
-        "table", F.col("value").bitwiseAND(F.col("mask")).alias("key"), "value"
-    )
-    shared = keyed.groupBy("table", "key").agg(F.count("*").alias("n")).where("n > 1")
+    # Two keys may get the same hash: whatever meets is compared bit by bit.
+    keys = [F.xxhash64(F.lit(i), F.col("value").bitwiseAND(F.lit(mask))) for i, mask in enumerate(covering_masks(distance))]
+    # One shuffle serves the count of each key and the join with it.
+    keyed = values.select("value", F.explode(F.array(*keys)).alias("key")).repartition("key")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
     return (
-        keyed.join(shared, ["table", "key"])
-        .select("*", F.pmod(F.xxhash64("value"), blocks).cast("int").alias("block"), blocks.alias("blocks"))
+        keyed.join(shared, "key")
+        .select("key", "value", F.pmod(F.xxhash64("value"), blocks).cast("int").alias("block"), blocks.alias("blocks"))
         .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .groupBy("table", "key", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
+        .groupBy("key", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
         .agg(F.collect_list("value").alias("values"))
         .select(F.inline(forest("values")))
         .distinct()
