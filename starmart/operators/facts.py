@@ -22,31 +22,35 @@ DEFAULT_SUM_COLUMNS = [
 ]
 
 
-def fact_sales(silver: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def fact_sales(silver: DataFrame, customers: DataFrame | None, products: DataFrame | None) -> DataFrame:
     """One fact row per silver row with three dimension keys and exact amounts.
 
+    Without a dimension its key column is left out, and so is its join.
+
     The customer matches on name and email with null read as '' on both sides;
     the product matches its name exactly.  The date dimension holds every
     non-null order date of the same silver rows keyed by yyyyMMdd, so its key
     is computed from the date itself instead of joined.  Unmatched keys stay
     null and the rows are kept.
     """
-    with_customer = lookup_key(
-        silver,
-        customers,
-        [("customer_name", "customer_name"), ("customer_email", "customer_email")],
-        "customer_key",
-        nulls_match=True,
-        unique=True,
-    )
-    with_product = lookup_key(
-        with_customer, products, [("product_name", "product_name")], "product_key", unique=True
-    )
-    return with_product.select(
+    rows, keys = silver, []
+    if customers is not None:
+        rows = lookup_key(
+            rows,
+            customers,
+            [("customer_name", "customer_name"), ("customer_email", "customer_email")],
+            "customer_key",
+            nulls_match=True,
+            unique=True,
+        )
+        keys.append("customer_key")
+    if products is not None:
+        rows = lookup_key(rows, products, [("product_name", "product_name")], "product_key", unique=True)
+        keys.append("product_key")
+    facts = rows.select(
         "sales_order_number",
         "line_number",
-        "customer_key",
-        "product_key",
+        *keys,
         date_key("order_date").alias("date_key"),
         "order_date",
         "quantity",
@@ -56,7 +60,8 @@ def fact_sales(silver: DataFrame, customers: DataFrame, products: DataFrame) ->
         line_tax("tax_amount").alias("tax_amount_line"),
         line_total("quantity", "unit_price", "tax_amount").alias("total_amount"),
         "etl_loaded_at",
-    ).select(*FACT_COLUMNS)
+    )
+    return facts.select(*[c for c in FACT_COLUMNS if c in facts.columns])
 
 
 def missing_key_condition(keys: Sequence[str] = ("customer_key", "product_key", "date_key")):

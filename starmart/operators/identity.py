@@ -3,18 +3,16 @@
 Links are never materialised as all pairs within a group.  Every member of an
 email group (or of a name group that has a member without email) is linked
 to the group's smallest key only, a star with the same connectivity.  The
-components are then found by iterative minimum-label propagation over these
-edges, each round a pair of equi-joins and an aggregate, until no label
-changes.
+components of these edges give the clusters, in a number of rounds that grows
+with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import shared_dir
+from starmart.operators.components import component_roots
 
 
 def _star_edges(members: DataFrame, group: str, key: str) -> DataFrame:
@@ -25,7 +23,7 @@ def _star_edges(members: DataFrame, group: str, key: str) -> DataFrame:
 
 
 def identity_edges(members: DataFrame, key: str = "customer_key") -> DataFrame:
-    """Undirected links between members, as (src, dst) stars."""
+    """Links between members, as (src, dst) stars."""
     by_email = members.where(F.col("customer_email").isNotNull()).select(
         key, F.col("customer_email").alias("_group")
     )
@@ -37,52 +35,15 @@ def identity_edges(members: DataFrame, key: str = "customer_key") -> DataFrame:
         F.col("_any") == 1
     )
     by_name = named.join(linking_names.select("_group"), "_group").select(key, "_group")
-    edges = _star_edges(by_email, "_group", key).unionByName(_star_edges(by_name, "_group", key))
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df``, computing it once (kept in memory while written)."""
-    shared_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
-
-
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, key: str, max_rounds: int = 100
-) -> DataFrame:
-    """(key, component) where component is the smallest key reachable.
-
-    Each round offers every node's label to its neighbours and keeps the
-    smallest; the round's labels are checkpointed, so plans stay small and a
-    lost executor recomputes at most one round.
-    """
-    edges = _stored(edges)
-    labels = nodes.select(F.col(key).alias("node"), F.col(key).alias("label"))
-    for _ in range(max_rounds):
-        offers = edges.join(labels, edges["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = _stored(
-            labels.join(best, "node", "left").select(
-                "node",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_changed"),
-            )
-        )
-        labels = updated.select("node", "label")
-        if updated.where(F.col("_changed")).limit(1).count() == 0:
-            return labels.select(F.col("node").alias(key), F.col("label").alias("component"))
-    raise RuntimeError("identity clusters did not converge")
+    return _star_edges(by_email, "_group", key).unionByName(_star_edges(by_name, "_group", key))
 
 
 def identity_clusters(members: DataFrame, key: str = "customer_key") -> DataFrame:
     """Each member with cluster_id (smallest key of its cluster) and cluster_size."""
-    components = connected_components(members.select(key), identity_edges(members, key), key)
+    roots = component_roots(identity_edges(members, key))
+    components = members.join(roots, F.col(key) == F.col("node"), "left").select(
+        key, F.coalesce("root", key).alias("component")
+    )
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         members.join(components, key)

@@ -18,8 +18,9 @@ from starmart.sources.tables import read_source
 MONEY_SUMS = ["sales_amount", "tax_amount_line", "total_amount"]
 
 
-def _star(spark: SparkSession, source_dir: str) -> Star:
-    return build_star(read_source(spark, source_dir, "silver_current"))
+def _star(spark: SparkSession, source_dir: str, customers: bool = False, products: bool = False) -> Star:
+    """The star with only those dimensions that a report uses; dates cost no join."""
+    return build_star(read_source(spark, source_dir, "silver_current"), customers=customers, products=products)
 
 
 def _money_sums():
@@ -162,9 +163,76 @@ def email_name_variants(silver: DataFrame) -> DataFrame:
     return grouped.where(F.col("name_count") >= 2)
 
 
+def products_bought_together(silver: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with their lift over chance.
+
+    A basket is an order's set of distinct products, so its pairs grow with
+    the products of one order only.  Each product's and each pair's orders are
+    counted before anything is joined to them.
+    """
+    baskets = (
+        silver.where("sales_order_number IS NOT NULL AND line_number IS NOT NULL")
+        .select("sales_order_number", trim_spaces("product_name").alias("product"))
+        .where("product <> ''")
+        .distinct()
+    )
+    orders = baskets.groupBy("product").agg(F.count("*").alias("orders"))
+    total = baskets.agg(F.count_distinct("sales_order_number").alias("total"))
+    other = baskets.select("sales_order_number", F.col("product").alias("product_b"))
+    pairs = (
+        baskets.withColumnRenamed("product", "product_a")
+        .join(other, "sales_order_number")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count("*").alias("orders_together"))
+    )
+    named = pairs.join(orders.toDF("product_a", "orders_a"), "product_a").join(
+        orders.toDF("product_b", "orders_b"), "product_b"
+    )
+    lift = F.col("orders_together") * F.col("total") / (F.col("orders_a") * F.col("orders_b"))
+    return named.join(F.broadcast(total)).select(  # one row
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")
+    )
+
+
+def customer_retention_by_cohort(silver: DataFrame) -> DataFrame:
+    """Customers who order again, and their sales, by month of first order and months since."""
+    monthly = (
+        silver.select(
+            normalize_email("customer_email").alias("customer"),
+            F.trunc("order_date", "month").alias("month"),
+            "gross_amount",
+        )
+        .where("customer <> '' AND month IS NOT NULL")
+        .groupBy("customer", "month")
+        .agg(F.sum("gross_amount").cast("decimal(38,4)").alias("sales_amount"))
+    )
+    first = monthly.groupBy("customer").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    cohorts = (
+        monthly.join(first, "customer")
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count("*").alias("customers"), F.sum("sales_amount").cast("decimal(38,4)").alias("sales_amount"))
+    )
+    sizes = cohorts.where("months_since = 0").select("cohort_month", F.col("customers").alias("cohort_size"))
+    return cohorts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "customers", "cohort_size", "sales_amount"
+    )
+
+
 # -- jobs ------------------------------------------------------------------
 
 
+def products_bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which products are ordered together, and how much more often than by chance."""
+    return products_bought_together(read_source(spark, source_dir, "silver_current"))
+
+
+def customer_retention_by_cohort_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the customers of each first month, how many order again later, and for how much."""
+    return customer_retention_by_cohort(read_source(spark, source_dir, "silver_current"))
+
+
 def sales_by_year_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, tax and total by calendar year and month."""
     return sales_by_year_month(_star(spark, source_dir))
@@ -172,12 +240,12 @@ def sales_by_year_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, tax and total per customer of the star."""
-    return sales_by_customer(_star(spark, source_dir))
+    return sales_by_customer(_star(spark, source_dir, customers=True))
 
 
 def sales_by_product_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units and sales per product of the star."""
-    return sales_by_product(_star(spark, source_dir))
+    return sales_by_product(_star(spark, source_dir, products=True))
 
 
 def sales_by_weekday_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -187,12 +255,12 @@ def sales_by_weekday_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_products_by_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products with the highest net sales."""
-    return top_products_by_revenue(_star(spark, source_dir))
+    return top_products_by_revenue(_star(spark, source_dir, products=True))
 
 
 def top_customers_by_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customers with the highest total including tax."""
-    return top_customers_by_revenue(_star(spark, source_dir))
+    return top_customers_by_revenue(_star(spark, source_dir, customers=True))
 
 
 def summarize_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:

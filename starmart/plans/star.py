@@ -9,24 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import dim_customer, dim_date, dim_product
-from starmart.operators.facts import fact_sales, missing_key_count, missing_key_rows
+from starmart.operators.facts import fact_sales, missing_key_condition, missing_key_count, missing_key_rows
 from starmart.sources.tables import TableStore, read_source
 
 
 @dataclass
 class Star:
-    """The four gold tables of one refresh."""
+    """The gold tables of one refresh; a dimension that wasn't asked for is None."""
 
-    dim_customer: DataFrame
-    dim_product: DataFrame
+    dim_customer: DataFrame | None
+    dim_product: DataFrame | None
     dim_date: DataFrame
     fact: DataFrame
 
 
-def build_star(silver: DataFrame, partitions: int | None = None) -> Star:
-    """Build the three dimensions and the fact from one silver table."""
-    customers = dim_customer(silver, partitions)
-    products = dim_product(silver, partitions)
+def build_star(
+    silver: DataFrame, partitions: int | None = None, customers: bool = True, products: bool = True
+) -> Star:
+    """Build the dimensions and the fact from one silver table.
+
+    Numbering a dimension and joining the fact to it are whole shuffles, so a
+    report leaves out those whose keys it doesn't use.
+    """
+    customers = dim_customer(silver, partitions) if customers else None
+    products = dim_product(silver, partitions) if products else None
     dates = dim_date(silver)
     return Star(customers, products, dates, fact_sales(silver, customers, products))
 
@@ -157,11 +163,7 @@ def write_fact_with_audit(store: TableStore, fact: DataFrame) -> dict:
     observed = fact.observe(
         audit,
         F.count(F.lit(1)).alias("fact_rows"),
-        F.count_if(
-            F.col("customer_key").isNull()
-            | F.col("product_key").isNull()
-            | F.col("date_key").isNull()
-        ).alias("missing_key_rows"),
+        F.count_if(missing_key_condition()).alias("missing_key_rows"),
     )
     store.overwrite(observed, "gold", "fact_sales")
     figures = audit.get
