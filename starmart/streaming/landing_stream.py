@@ -51,14 +51,21 @@ def run_daily_sales(store: TableStore, lines: DataFrame, checkpoint: str, table=
     query.awaitTermination()
 
 
-def daily_sales_watermarked(lines: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Daily sales with an event-time watermark on the order date.
-
-    A day is final once the watermark (latest order date seen minus
-    ``delay``) passes its end; lines for days already final are dropped.
+def daily_sales_watermarked(lines: DataFrame, delay_days: int = 7) -> DataFrame:
+    """Final daily sales of lines that landed at most ``delay_days`` after their order date.
+
+    Each line's own delay decides whether it counts, so the totals don't depend
+    on how lines are grouped into micro-batches.  The watermark only closes
+    days: it trails the latest order date by a day more than the delay, so as
+    long as landings are read in order no line that counts finds its day
+    closed.  Order dates after the landing day are left out; they would close
+    days too early.
     """
-    cleaned = clean_order_lines(lines).where(F.col("order_date").isNotNull())
-    timed = cleaned.withColumn("_event", F.col("order_date").cast("timestamp")).withWatermark("_event", delay)
+    delay = F.date_diff("landed_at", "order_date")
+    cleaned = clean_order_lines(lines, carry=["landed_at"]).where(delay.between(0, delay_days))
+    timed = cleaned.withColumn("_event", F.col("order_date").cast("timestamp")).withWatermark(
+        "_event", f"{delay_days + 1} days"
+    )
     per_day = timed.groupBy(F.window("_event", "1 day")).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").alias("quantity"),
@@ -69,10 +76,10 @@ def daily_sales_watermarked(lines: DataFrame, delay: str = "7 days") -> DataFram
     )
 
 
-def run_daily_sales_watermarked(lines: DataFrame, output_path: str, checkpoint: str, delay: str = "7 days") -> None:
+def run_daily_sales_watermarked(lines: DataFrame, output_path: str, checkpoint: str, delay_days: int = 7) -> None:
     """Append finalized days to a parquet folder (exactly once via the sink log)."""
     query = (
-        daily_sales_watermarked(lines, delay)
+        daily_sales_watermarked(lines, delay_days)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", output_path)

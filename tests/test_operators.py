@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import sketches
 from starmart.operators.dimensions import dim_customer
+from starmart.operators.components import component_roots
 from starmart.operators.identity import identity_clusters
 from starmart.operators.numbering import number_members
 from starmart.sources.tables import read_source
@@ -125,3 +126,22 @@ def test_order_value_quantiles_rank_bounds(spark, sf001):
             target = math.ceil(p / 100 * n)
             ranks = [i + 1 for i, t in enumerate(totals) if t == value]
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1
+
+
+def test_long_chains_of_linked_members_are_one_cluster(spark):
+    # Made-up members: each name has a spelling without email, each email two neighbouring names.
+    n = 400
+    rows = [(f"n{i}", e) for i in range(n) for e in (None, f"e{i}@x.example", f"e{i + 1}@x.example")]
+    members = spark.createDataFrame(
+        [(k, *row) for k, row in enumerate(rows, 1)] + [(9999, "alone", "alone@x.example")],
+        "customer_key int, customer_name string, customer_email string",
+    )
+    got = {(r.cluster_id, r.cluster_size) for r in identity_clusters(members).collect()}
+    assert got == {(1, 3 * n), (9999, 1)}
+
+
+def test_component_roots_ignore_direction_repeats_and_nulls(spark):
+    links = [(5, 3), (3, 5), (3, 4), (9, 8), (7, 7), (None, 1), (4, 5)]
+    roots = component_roots(spark.createDataFrame(links, "src long, dst long"))
+    assert {tuple(r) for r in roots.collect()} == {(5, 3), (4, 3), (9, 8)}
+    assert component_roots(spark.createDataFrame([], "src long, dst long")).count() == 0

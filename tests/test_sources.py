@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import types as T
 
 from starmart.session import new_work_dir
-from starmart.sources.archives import fetch_uris, land_members, latest_members, read_landed, split_lines, unzip_members
+from starmart.sources.archives import fetch_uris, land_members, latest_archives, read_landed, split_lines, unzip_members
 from starmart.sources.csv import parse_lines, scan_csv
 
 SMALL = T.StructType(
@@ -54,10 +54,10 @@ def test_column_parse_matches_file_scan(spark):
 
 
 def test_split_lines():
-    assert list(split_lines("a\r\nb\n\nc\n")) == [(1, "a"), (2, "b"), (4, "c")]
-    assert list(split_lines("a\nb")) == [(1, "a"), (2, "b")]
-    assert list(split_lines("")) == []
-    assert list(split_lines("\n\n")) == []
+    assert list(split_lines(io.StringIO("a\r\nb\n\nc\n", newline="\n"))) == [(1, "a"), (2, "b"), (4, "c")]
+    assert list(split_lines(io.StringIO("a\nb", newline="\n"))) == [(1, "a"), (2, "b")]
+    assert list(split_lines(io.StringIO("", newline="\n"))) == []
+    assert list(split_lines(io.StringIO("\n\n", newline="\n"))) == []
 
 
 def make_zip(members: dict[str, str]) -> bytes:
@@ -91,9 +91,9 @@ def test_unzip_skips_unsafe_and_non_csv_members(spark):
 def test_landing_replaces_same_named_members_only(spark):
     bronze = new_work_dir(spark, "bronze-test")
     first = archives_df(spark, [(1, {"1.csv": "one\n", "2.csv": "two\n"})])
-    land_members(latest_members(unzip_members(first, keep=("fetched_at",))), bronze)
+    land_members(unzip_members(latest_archives(first), keep=("fetched_at",)), bronze)
     second = archives_df(spark, [(2, {"2.csv": "new two\n"})])
-    land_members(latest_members(unzip_members(second, keep=("fetched_at",))), bronze)
+    land_members(unzip_members(latest_archives(second), keep=("fetched_at",)), bronze)
     got = sorted((r.member, r.archive_id, r.line) for r in read_landed(spark, bronze).collect())
     assert got == [("1.csv", 1, "one"), ("2.csv", 2, "new two")]
     land_members(unzip_members(second, keep=("fetched_at",)), bronze, replace_all=True)
@@ -105,16 +105,16 @@ def test_landing_replaces_same_named_members_only(spark):
 def test_empty_later_member_replaces_older(spark):
     bronze = new_work_dir(spark, "bronze-test")
     arch = archives_df(spark, [(1, {"1.csv": "old\n", "2.csv": "two\n"}), (2, {"1.csv": ""})])
-    land_members(latest_members(unzip_members(arch, keep=("fetched_at",), markers=True)), bronze)
+    land_members(unzip_members(latest_archives(arch), keep=("fetched_at",), markers=True), bronze)
     assert [(r.member, r.line) for r in read_landed(spark, bronze).collect()] == [("2.csv", "two")]
     again = archives_df(spark, [(3, {"2.csv": ""})])
-    land_members(latest_members(unzip_members(again, keep=("fetched_at",), markers=True)), bronze)
+    land_members(unzip_members(latest_archives(again), keep=("fetched_at",), markers=True), bronze)
     assert read_landed(spark, bronze).count() == 0
 
 
 def test_latest_archive_wins_within_one_landing(spark):
     arch = archives_df(spark, [(1, {"1.csv": "old\n"}), (2, {"1.csv": "new\n"})])
-    got = [(r.archive_id, r.line) for r in latest_members(unzip_members(arch, keep=("fetched_at",))).collect()]
+    got = [(r.archive_id, r.line) for r in unzip_members(latest_archives(arch), keep=("fetched_at",)).collect()]
     assert got == [(2, "new")]
 
 
@@ -146,3 +146,28 @@ def test_text_to_decimal(spark, text, expected):
     from starmart.functions import text_to_decimal
 
     assert spark.createDataFrame([(text,)], "t string").select(text_to_decimal("t")).first()[0] == expected
+
+
+@pytest.mark.parametrize("line,malformed", [
+    ('a,1,"3.5', True), ('"a,1,3.5', True), ('"a""b",1,3.5', False), ('5" pipe,1,3.5', False), ('"a"",1,3.5', True),
+])
+def test_unclosed_quotes_are_flagged_wherever_they_stand(spark, line, malformed):
+    folder = new_work_dir(spark, "quote-test")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write(line + "\n")
+    for df in (
+        parse_lines(spark.createDataFrame([(line,)], "line string"), "line", SMALL, flag_corrupt=True),
+        scan_csv(spark, f"{folder}/*.csv", SMALL, flag_corrupt=True),
+    ):
+        assert df.first().corrupt_record == (line if malformed else None)
+
+
+def test_each_file_has_its_own_header(spark):
+    folder = new_work_dir(spark, "header-test")
+    os.makedirs(folder)
+    for name in ("a", "b"):
+        with open(os.path.join(folder, f"{name}.csv"), "w") as fh:
+            fh.write(f"key,number,value\n{name},1,2.5\nkey,number,value\n")
+    got = sorted((r.file_name, r.k, r.n) for r in scan_csv(spark, f"{folder}/*.csv", SMALL, header=True).collect())
+    assert got == [("a.csv", "a", 1), ("a.csv", "key", None), ("b.csv", "b", 1), ("b.csv", "key", None)]
