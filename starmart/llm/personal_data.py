@@ -120,7 +120,7 @@ def _candidates(text: Column, kind: Kind, use: Callable[[Column, Column], Column
 
 def _scored(kind: Kind, found: Column, gaps: Column, i: Column) -> Column:
     near = F.concat_ws("\n", F.right(F.get(gaps, i), F.lit(_CONTEXT)), F.left(F.get(gaps, i + 1), F.lit(_CONTEXT)))
-    return F.when(kind.valid(F.get(found, i)), F.when(near.rlike(kind.context), kind.score + 0.3).otherwise(kind.score))
+    return F.when(F.get(found, i).isNotNull() & kind.valid(F.get(found, i)), F.when(near.rlike(kind.context), kind.score + 0.3).otherwise(kind.score))
 
 
 def _spans(text: Column, kind: Kind, min_score: float) -> Column:

@@ -155,9 +155,8 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, id_column, text_column, words_per_shingle, distance)
     kept = (
         groups.where(F.col(id_column).eqNullSafe(F.col("component_id")))
-        .groupBy(id_column, "fingerprint")
+        .groupBy(F.col(id_column).alias("_kept"), F.col("fingerprint").alias("_kept_fingerprint"))
         .agg(F.count("*").alias("_copies"))
-        .withColumnRenamed(id_column, "_kept")
     )
     kept = stored(kept, "kept")
     single = docs.join(kept.where("_copies = 1 and _kept is not null"), F.col(id_column) == F.col("_kept"), "left_semi")
@@ -165,7 +164,7 @@ def drop_near_duplicates(
     if repeated.isEmpty():
         return single
     again = docs.withColumn("_fingerprint", fingerprint(F.col(text_column), words_per_shingle)).join(
-        repeated, F.col(id_column).eqNullSafe(F.col("_kept")) & (F.col("_fingerprint") == F.col("fingerprint")), "left_semi"
+        repeated, F.col(id_column).eqNullSafe(F.col("_kept")) & (F.col("_fingerprint") == F.col("_kept_fingerprint")), "left_semi"
     )
     return single.unionByName(again.dropDuplicates([id_column, "_fingerprint"]).drop("_fingerprint"))
 

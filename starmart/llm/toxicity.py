@@ -104,7 +104,7 @@ class FactorizationMachine:
         odds = np.log((toxic_with + 1) / (n_toxic + 2)) - np.log((rows_with - toxic_with + 1) / (n - n_toxic + 2))
         speed = np.where(rows_with >= min_rows, odds**2, 0)
         model = cls(
-            float(np.log((n_toxic + 1) / (n - n_toxic + 1))),
+            float(np.log((n_toxic + 1) / (n - n_toxic + 2))),
             np.zeros(SLOTS),
             random.normal(0, 0.05, (SLOTS, FACTORS)) * (speed > 0)[:, None],
         )
@@ -132,7 +132,7 @@ def train(
     """Fit a model to at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     Rows with a null id, label or text aren't learned from.  Without any row
-    the model scores everything 0.5.
+    the model scores everything one third.
     """
     chosen = (
         labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
