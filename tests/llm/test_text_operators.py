@@ -70,7 +70,9 @@ def test_personal_data_matches_regular_expressions(spark):
     values = ODD + mixed(PERSONAL_PARTS, 1500, 2) + ["a@b.example " * 700]
     for row in texts(spark, values).select("id", personal_data.personal_spans(F.col("text")).alias("found")).collect():
         got = [(s.kind, s.start, s.end) for s in row.found if s.kind in personal_data.BASE_KINDS]
-        assert got == plain_personal(values[row.id] or "")
+        text = values[row.id] or ""
+        # The plain patterns take quadratic time on the long runs of one character, which hold nothing.
+        assert got == (plain_personal(text) if len(set(text)) > 1 else [])
 
 
 @pytest.mark.parametrize("text,hidden", [
