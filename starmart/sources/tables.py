@@ -1,10 +1,10 @@
 """Reading source tables and writing catalog tables without a row-level format.
 
 Parquet tables cannot be merged in place and Spark refuses to overwrite a table
-that the same query reads.  ``TableStore`` therefore writes every replacement to
-a staging table first and swaps it in by catalog rename, dropping the retired
-table last.  Leftovers of an interrupted swap are repaired on the next write, so
-a rerun after a stop converges on the same tables.
+that the same query reads.  ``TableStore`` therefore writes every version of a
+table to a new folder and then points the table's name at it.  That is one change
+in the catalog: no data is moved or copied, readers of the earlier version are
+not disturbed, and a stop before it leaves the earlier version in place.
 """
 
 from __future__ import annotations
@@ -26,16 +26,16 @@ class TableStore:
 
     Each namespace (``silver``, ``gold``, ``wh`` ...) is a database whose
     location is ``<root>/<namespace>.db``; ``prefix`` keeps the database names
-    of independent stores apart within one session.
+    of independent stores apart within one session.  Earlier versions stay on
+    disk for those who still read them until ``drop`` or ``close``, which
+    remove only what this object wrote.
     """
 
-    STAGING = "__staging"
-    RETIRED = "__retired"
-
     def __init__(self, spark: SparkSession, root: str | None = None, prefix: str | None = None):
         self.spark = spark
         self.root = (root or new_work_dir(spark, "tables")).rstrip("/")
         self.prefix = prefix if prefix is not None else f"sm{uuid.uuid4().hex[:8]}_"
+        self._written: dict[tuple[str, str], list[str]] = {}
 
     # -- names -------------------------------------------------------------
     def database(self, namespace: str) -> str:
@@ -56,13 +56,11 @@ class TableStore:
         return self.spark.catalog.tableExists(self.name(namespace, table))
 
     def read(self, namespace: str, table: str) -> DataFrame:
-        self._repair(namespace, table)
         return self.spark.table(self.name(namespace, table))
 
     def read_or(self, namespace: str, table: str, initial: DataFrame | None) -> DataFrame | None:
         """The table if the store holds it, else ``initial`` (its current
         contents kept elsewhere, e.g. the warehouse as last published)."""
-        self._repair(namespace, table)
         if self.spark.catalog.databaseExists(self.database(namespace)) and self.exists(namespace, table):
             return self.read(namespace, table)
         return initial
@@ -73,38 +71,28 @@ class TableStore:
     def create_if_absent(self, df: DataFrame, namespace: str, table: str) -> bool:
         """Create the table from ``df`` only if it is absent; True if created."""
         self.ensure_namespace(namespace)
-        self._repair(namespace, table)
         if self.exists(namespace, table):
             return False
         self.overwrite(df, namespace, table)
         return True
 
     def overwrite(self, df: DataFrame, namespace: str, table: str) -> None:
-        """Replace the table's rows and schema with ``df``.
-
-        ``df`` may read the table itself: it is written to a staging table
-        first, then swapped in.
-        """
+        """Replace the table's rows and schema with ``df``, which may read the table itself."""
         self.ensure_namespace(namespace)
-        self._repair(namespace, table)
-        target = self.name(namespace, table)
-        staging = target + self.STAGING
-        retired = target + self.RETIRED
-        self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        df.write.mode("overwrite").format("parquet").saveAsTable(staging)
-        if self.spark.catalog.tableExists(target):
-            self.spark.sql(f"ALTER TABLE {target} RENAME TO {retired}")
-        self.spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {retired}")
-
-    def _repair(self, namespace: str, table: str) -> None:
-        """Finish or undo a swap that a stop interrupted."""
-        target = self.name(namespace, table)
-        retired = target + self.RETIRED
-        if not self.spark.catalog.databaseExists(self.database(namespace)):
-            return
-        if self.spark.catalog.tableExists(retired):
-            if self.spark.catalog.tableExists(target):
-                self.spark.sql(f"DROP TABLE {retired}")
-            else:
-                self.spark.sql(f"ALTER TABLE {retired} RENAME TO {target}")
+        version = f"{self.root}/{namespace}.db/{table}/{uuid.uuid4().hex[:12]}"
+        self._written.setdefault((namespace, table), []).append(version)
+        df.write.parquet(version)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(namespace, table)} AS SELECT * FROM parquet.`{version}`")
+
+    def drop(self, namespace: str, table: str) -> None:
+        """Drop the table and delete the versions of it that this object wrote."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.name(namespace, table)}")
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for version in self._written.pop((namespace, table), []):
+            path = jvm.org.apache.hadoop.fs.Path(version)
+            path.getFileSystem(conf).delete(path, True)
+
+    def close(self) -> None:
+        """Drop every table that this object wrote."""
+        for namespace, table in list(self._written):
+            self.drop(namespace, table)

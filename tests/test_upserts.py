@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.operators.conform import conform_schema
 from starmart.operators.upsert import InvalidMergeSource, merge_upsert, replace_groups, require_valid_keys
 from starmart.plans.silver import create_or_merge
-from starmart.plans.warehouse import conform_fact_sales, publish_fact
+from starmart.plans.warehouse import conform_fact_sales, greatest_per_line, publish_fact
 from starmart.plans.star import build_star
 from starmart.sources import schemas
 from starmart.sources.tables import TableStore
@@ -136,3 +137,28 @@ def test_repeated_source_keys_update_once_and_insert_each(spark):
     assert once.count() == 4
     assert once.where(F.col("sales_order_number") == "A1").count() == 2
     assert rows(merge_upsert(once, repeated, source_unique=False)) == rows(once)
+
+
+def test_a_table_is_replaced_at_once_or_not_at_all(spark):
+    store = TableStore(spark)
+    store.overwrite(spark.range(3), "gold", "numbers")
+    before = store.read("gold", "numbers")
+    broken = before.select(F.when(F.col("id") == 2, F.raise_error(F.lit("stopped"))).otherwise(F.col("id").cast("string")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        store.overwrite(broken, "gold", "numbers")
+    assert sorted(r.id for r in store.read("gold", "numbers").collect()) == [0, 1, 2]
+    store.overwrite(before.selectExpr("id + 1 AS id", "'new' AS note"), "gold", "numbers")
+    assert {tuple(r) for r in store.read("gold", "numbers").collect()} == {(1, "new"), (2, "new"), (3, "new")}
+    assert before.count() == 3  # who still reads the earlier version is not disturbed
+    store.overwrite(store.read("gold", "numbers").limit(0), "gold", "numbers")
+    assert store.read("gold", "numbers").columns == ["id", "note"] and store.row_count("gold", "numbers") == 0
+    store.close()
+    assert not store.exists("gold", "numbers") and not os.listdir(f"{store.root}/gold.db/numbers")
+
+
+def test_only_the_greatest_fact_row_of_a_line_is_published(spark):
+    # Made-up rows that share a key, two without one.
+    rows = [("A", 1, 5, 1), ("A", 1, None, 2), ("A", 1, 4, 2), (None, 1, 1, 1), (None, 1, 1, 1)]
+    fact = spark.createDataFrame(rows, "sales_order_number string, line_number int, quantity int, etl_loaded_at int")
+    got = sorted((tuple(r) for r in greatest_per_line(fact).collect()), key=str)
+    assert got == [("A", 1, 4, 2), (None, 1, 1, 1), (None, 1, 1, 1)]
