@@ -1,0 +1,16 @@
+"""Joins of whole documents with short lists."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_BROADCAST_ROWS = 500_000
+
+
+def sized(rows: DataFrame) -> DataFrame:
+    """Narrow stored ``rows``, marked for broadcast if they are counted to be few.
+
+    Otherwise a join with documents would shuffle every text only to drop some.
+    """
+    return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows

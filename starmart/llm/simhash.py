@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.joins import sized
 from starmart.operators.components import component_roots
 from starmart.session import stored
 from starmart.sources.tables import read_source
@@ -149,22 +150,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs`` that carry the smallest id of their near-duplicate group.
 
-    Rows that repeat that id are reduced to one.  A group whose ids are all
-    null keeps one row as well.
+    Rows that repeat both that id and its fingerprint are reduced to one.  A
+    group whose ids are all null keeps one row for each fingerprint.
     """
     groups = near_duplicate_groups(docs, id_column, text_column, words_per_shingle, distance)
-    kept = (
-        groups.where(F.col(id_column).eqNullSafe(F.col("component_id")))
-        .groupBy(F.col(id_column).alias("_kept"), F.col("fingerprint").alias("_kept_fingerprint"))
-        .agg(F.count("*").alias("_copies"))
-    )
-    kept = stored(kept, "kept")
-    single = docs.join(kept.where("_copies = 1 and _kept is not null"), F.col(id_column) == F.col("_kept"), "left_semi")
-    repeated = kept.where("_copies > 1 or _kept is null")
-    if repeated.isEmpty():
+    first = F.col(id_column).eqNullSafe(F.col("component_id"))
+    # Ids to drop, and those that don't tell rows apart, which need a closer look.
+    unsure = (F.count("*") > 1) | F.col("_id").isNull()
+    listed = groups.groupBy(F.col(id_column).alias("_id")).agg(unsure.alias("_unsure"), F.bool_or(~first).alias("_dropped"))
+    listed = stored(listed.where("_unsure OR _dropped"), "listed")
+    same_id = F.col(id_column).eqNullSafe(F.col("_id"))
+    single = docs.join(sized(listed.select("_id")), same_id, "left_anti")
+    unsure_ids = listed.where("_unsure").select("_id")
+    if unsure_ids.isEmpty():
         return single
-    again = docs.withColumn("_fingerprint", fingerprint(F.col(text_column), words_per_shingle)).join(
-        repeated, F.col(id_column).eqNullSafe(F.col("_kept")) & (F.col("_fingerprint") == F.col("_kept_fingerprint")), "left_semi"
+    kept = groups.where(first).select(F.col(id_column).alias("_kept"), F.col("fingerprint").alias("_kept_fingerprint"))
+    again = (
+        docs.join(sized(unsure_ids), same_id, "left_semi")
+        .withColumn("_fingerprint", fingerprint(F.col(text_column), words_per_shingle))
+        .join(kept, F.col(id_column).eqNullSafe(F.col("_kept")) & (F.col("_fingerprint") == F.col("_kept_fingerprint")), "left_semi")
     )
     return single.unionByName(again.dropDuplicates([id_column, "_fingerprint"]).drop("_fingerprint"))
 
