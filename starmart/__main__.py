@@ -3,7 +3,7 @@
     python -m starmart                          # list the jobs
     python -m starmart JOB SOURCE_DIR [OUTPUT]  # run JOB over a folder of parquet tables
 
-With OUTPUT the result is written there as parquet; otherwise its first rows
+With OUTPUT the result is written to that new folder as parquet; otherwise its first rows
 are shown.
 """
 
@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import sys
 
-from starmart.plans import ingest, landing, refresh, reports, silver, star, warehouse
+from starmart.plans import history, ingest, landing, refresh, reports, silver, star, warehouse
 
-MODULES = (reports, landing, silver, star, warehouse, ingest, refresh)
+MODULES = (reports, history, landing, silver, star, warehouse, ingest, refresh)
 
 
 def jobs() -> dict:
@@ -35,7 +35,7 @@ def main(argv: list[str]) -> int:
     spark = build_session(f"starmart-{argv[0]}")
     result = available[argv[0]](spark, argv[1])
     if len(argv) > 2:
-        result.write.mode("overwrite").parquet(argv[2])
+        result.write.parquet(argv[2])
     else:
         result.show(20, truncate=False)
     return 0

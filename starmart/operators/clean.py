@@ -47,14 +47,6 @@ def trim_and_null_blanks(df: DataFrame, exclude: Iterable[str] = ()) -> DataFram
     return df.withColumns({c: clean_text(c) for c in string_columns(df, exclude)})
 
 
-def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast columns to the given types (a no-op when they already match)."""
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
-
-
-ORDER_LINE_TYPES = {"quantity": "int", "unit_price": MONEY.simpleString(), "tax_amount": MONEY.simpleString()}
-
-
 def silver_columns(
     raw: DataFrame, loaded_at: dt.datetime | Column | None = None, strict_dates: bool = False
 ) -> dict[str, Column]:

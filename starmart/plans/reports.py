@@ -189,7 +189,8 @@ def products_bought_together(silver: DataFrame) -> DataFrame:
     named = pairs.join(orders.toDF("product_a", "orders_a"), "product_a").join(
         orders.toDF("product_b", "orders_b"), "product_b"
     )
-    lift = F.col("orders_together") * F.col("total") / (F.col("orders_a") * F.col("orders_b"))
+    a, b, both, total_orders = [F.col(c).cast("double") for c in ("orders_a", "orders_b", "orders_together", "total")]
+    lift = both * total_orders / (a * b)
     return named.join(F.broadcast(total)).select(  # one row
         "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")
     )

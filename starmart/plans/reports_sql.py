@@ -95,3 +95,28 @@ FROM (SELECT DISTINCT trim(customer_name, ' ') AS n, lower(trim(customer_email,
 WHERE e IS NOT NULL AND n IS NOT NULL
 GROUP BY e HAVING count(*) >= 2
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (
+  SELECT DISTINCT sales_order_number AS basket, trim(product_name, ' ') AS product FROM silver_current
+  WHERE sales_order_number IS NOT NULL AND line_number IS NOT NULL AND trim(product_name, ' ') <> ''),
+orders AS (SELECT product, count(*) AS n FROM baskets GROUP BY product),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders_together
+  FROM baskets a JOIN baskets b ON a.basket = b.basket AND a.product < b.product GROUP BY ALL)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+  CAST(orders_together * (SELECT count(DISTINCT basket) FROM baskets) AS DOUBLE) / CAST(a.n * b.n AS DOUBLE) AS lift
+FROM pairs JOIN orders a ON a.product = product_a JOIN orders b ON b.product = product_b
+"""
+
+CUSTOMER_RETENTION_BY_COHORT_SQL = """
+WITH lines AS (
+  SELECT lower(trim(customer_email, ' ')) AS customer, date_trunc('month', order_date) AS month, gross_amount
+  FROM silver_current WHERE trim(customer_email, ' ') <> '' AND order_date IS NOT NULL),
+placed AS (SELECT *, min(month) OVER (PARTITION BY customer) AS cohort FROM lines),
+sizes AS (SELECT cohort, count(DISTINCT customer) AS cohort_size FROM placed GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INT) AS months_since,
+  count(DISTINCT customer) AS customers, any_value(cohort_size) AS cohort_size,
+  CAST(sum(gross_amount) AS DECIMAL(38,4)) AS sales_amount
+FROM placed JOIN sizes USING (cohort) GROUP BY cohort, month
+"""
