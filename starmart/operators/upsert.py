@@ -147,3 +147,8 @@ def replace_groups(
     incoming = source.select(*keys).where(~_any_null(keys)).distinct()
     kept = target.join(incoming, keys, "left_anti")
     return kept.unionByName(source.select(*target.columns))
+
+
+def order_range(order_number: str = "sales_order_number") -> Column:
+    """The range of a million order numbers that a line belongs to; empty for numbers of another form."""
+    return F.regexp_extract(order_number, "^([A-Za-z]{0,8}[0-9]{0,12})[0-9]{6}$", 1)

@@ -9,9 +9,12 @@ not disturbed, and a stop before it leaves the earlier version in place.
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.session import new_work_dir
 
@@ -84,6 +87,45 @@ class TableStore:
         df.write.parquet(version)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(namespace, table)} AS SELECT * FROM parquet.`{version}`")
 
+    def merge(
+        self, source: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame], part: Column, namespace: str, table: str
+    ) -> None:
+        """Replace the table by ``merged(table, source)``, reading and writing only the parts that ``source`` touches.
+
+        ``part`` is computed from the columns that ``merged`` matches rows by,
+        and a row must not need rows of another part.  The first merge splits
+        the table into parts; later ones add folders for those they rewrite,
+        and a short list names the folder that holds each part now.
+        """
+        part = F.concat(F.lit("part-"), F.coalesce(part.cast("string"), F.lit("")))
+        # At most one name for each part of the table.
+        touched = [r[0] for r in source.select(part).distinct().collect()]
+        if not touched:
+            return
+        folder = f"{self.root}/{namespace}.db/{table}"
+        properties = dict(map(tuple, self.spark.sql(f"SHOW TBLPROPERTIES {self.name(namespace, table)}").collect()))
+        current = self.read(namespace, table)
+        columns, stay = current.columns, None
+        if rows := properties.get("rows"):
+            listed = self.spark.read.parquet(properties["parts"])
+            stay = listed.where(~F.col("_part").isin(touched))
+            current = self.spark.read.parquet(rows).where(F.col("_part").isin(touched))
+            current = current.join(listed, ["_merge", "_part"], "left_semi").select(columns)
+        else:
+            rows = f"{folder}/{uuid.uuid4().hex[:12]}"
+        merge = time.time_ns()
+        version, parts = f"{rows}/_merge={merge}", f"{folder}/parts-{merge}"
+        self._written.setdefault((namespace, table), []).extend([version, parts])
+        merged(current, source).withColumn("_part", part).hint("rebalance", "_part").write.partitionBy("_part").parquet(version)
+        made = self.spark.read.parquet(version).select(F.lit(merge).alias("_merge"), "_part").distinct()
+        (made.unionByName(stay) if stay else made).coalesce(1).write.parquet(parts)
+        # The comparison changes nothing, but lets Spark skip the folders of replaced parts.
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name(namespace, table)} TBLPROPERTIES ('rows' = '{rows}', 'parts' = '{parts}') AS "
+            f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM parquet.`{rows}` "
+            f"LEFT SEMI JOIN (SELECT * FROM parquet.`{parts}` WHERE _merge > 0) USING (_merge, _part)"
+        )
+
     def drop(self, namespace: str, table: str) -> None:
         """Drop the table and delete the versions of it that this object wrote."""
         self.spark.sql(f"DROP VIEW IF EXISTS {self.name(namespace, table)}")

@@ -9,11 +9,13 @@ independent of how lines are grouped into micro-batches or of replays.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.clean import clean_order_lines
-from starmart.operators.upsert import latest_per_key, merge_upsert
+from starmart.operators.upsert import latest_per_key, merge_upsert, order_range
 from starmart.sources.schemas import ORDER_KEY, SILVER_COLUMNS
 from starmart.sources.tables import TableStore
 
@@ -110,7 +112,7 @@ def upsert_micro_batch(store: TableStore, lines: DataFrame, table=("silver", "or
     cleaned = clean_order_lines(lines, F.col("landed_at"), carry=LINE_ID)
     source = latest_per_key(cleaned, ORDER_KEY, LINE_ID, keep_order_columns=True)
     source = source.select(*SILVER_COLUMNS, *LINE_ID)
-    store.overwrite(merge_upsert(store.read(*table), source, ORDER_KEY, LINE_ID), *table)
+    store.merge(source, partial(merge_upsert, version_columns=LINE_ID), order_range(), *table)
 
 
 def run_silver_stream(store: TableStore, lines: DataFrame, checkpoint: str, table=("silver", "orders")) -> None:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import conform_schema
-from starmart.operators.upsert import InvalidMergeSource, merge_upsert, replace_groups, require_valid_keys
+from starmart.operators.upsert import InvalidMergeSource, merge_upsert, order_range, replace_groups, require_valid_keys
 from starmart.plans.silver import create_or_merge
 from starmart.plans.warehouse import conform_fact_sales, greatest_per_line, publish_fact
 from starmart.plans.star import build_star
@@ -162,3 +162,25 @@ def test_only_the_greatest_fact_row_of_a_line_is_published(spark):
     fact = spark.createDataFrame(rows, "sales_order_number string, line_number int, quantity int, etl_loaded_at int")
     got = sorted((tuple(r) for r in greatest_per_line(fact).collect()), key=str)
     assert got == [("A", 1, 4, 2), (None, 1, 1, 1), (None, 1, 1, 1)]
+
+
+def test_merge_rewrites_only_the_touched_order_ranges(spark):
+    def lines(*orders):
+        return spark.createDataFrame(orders, "sales_order_number string, line_number int, quantity int")
+
+    store = TableStore(spark)
+    start = lines(("SO1000001", 1, 1), ("SO2000001", 1, 1), ("SO2000001", 1, 2), ("odd", 1, 1), (None, 1, 1), (None, 1, 1))
+    store.overwrite(start, "silver", "lines")
+    expected = start
+    files = []
+    for source in (lines(("SO1000001", 1, 5)), lines(("SO1000001", 1, 6), ("SO1000002", 1, 1)), lines(("SO3000001", 1, 7)), start.limit(0), lines(("odd", 1, 9))):
+        store.merge(source, merge_upsert, order_range(), "silver", "lines")
+        expected = merge_upsert(expected, source)
+        assert rows(store.read("silver", "lines")) == rows(expected)
+        root = f"{store.root}/silver.db/lines"
+        files.append({os.path.join(at, f) for at, _, names in os.walk(root) for f in names if "_part=" in at and f.endswith(".parquet")})
+    ranges = [{f.split("_part=part-")[1].split("/")[0] for f in after - before} for before, after in zip([set(), *files], files)]
+    assert ranges == [{"", "SO1", "SO2"}, {"SO1"}, {"SO3"}, set(), {""}]
+    assert all(before <= after for before, after in zip(files, files[1:]))
+    store.close()
+    assert not [f for _, _, names in os.walk(f"{store.root}/silver.db") for f in names if f.endswith(".parquet")]
