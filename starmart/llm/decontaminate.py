@@ -126,7 +126,7 @@ def passages(
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_column: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` whose text has no window of an item in it; null texts stay."""
     found = stored(passages(docs, items, text_column, **options).select(F.col("text_md5").alias("_md5")), "contaminated")
-    return docs.join(sized(found), F.md5(text_column) == F.col("_md5"), "left_anti")
+    return docs.join(sized(found), F.md5(docs[text_column]) == found["_md5"], "left_anti")
 
 
 def check_documents(spark, source_dir: str) -> DataFrame:

@@ -159,18 +159,18 @@ def drop_near_duplicates(
     unsure = (F.count("*") > 1) | F.col("_id").isNull()
     listed = groups.groupBy(F.col(id_column).alias("_id")).agg(unsure.alias("_unsure"), F.bool_or(~first).alias("_dropped"))
     listed = stored(listed.where("_unsure OR _dropped"), "listed")
-    same_id = F.col(id_column).eqNullSafe(F.col("_id"))
+    same_id = docs[id_column].eqNullSafe(listed["_id"])
     single = docs.join(sized(listed.select("_id")), same_id, "left_anti")
     unsure_ids = listed.where("_unsure").select("_id")
     if unsure_ids.isEmpty():
         return single
     kept = groups.where(first).select(F.col(id_column).alias("_kept"), F.col("fingerprint").alias("_kept_fingerprint"))
-    again = (
-        docs.join(sized(unsure_ids), same_id, "left_semi")
-        .withColumn("_fingerprint", fingerprint(F.col(text_column), words_per_shingle))
-        .join(kept, F.col(id_column).eqNullSafe(F.col("_kept")) & (F.col("_fingerprint") == F.col("_kept_fingerprint")), "left_semi")
+    # Packed, so that no column of the documents meets one of the same name.
+    again = docs.join(sized(unsure_ids), same_id, "left_semi").select(
+        F.struct("*").alias("_row"), F.col(id_column).alias("_id"), fingerprint(F.col(text_column), words_per_shingle).alias("_fingerprint")
     )
-    return single.unionByName(again.dropDuplicates([id_column, "_fingerprint"]).drop("_fingerprint"))
+    again = again.join(kept, F.col("_id").eqNullSafe(F.col("_kept")) & (F.col("_fingerprint") == F.col("_kept_fingerprint")), "left_semi")
+    return single.unionByName(again.dropDuplicates(["_id", "_fingerprint"]).select("_row.*"))
 
 
 def near_duplicates(spark, source_dir: str) -> DataFrame:

@@ -32,8 +32,10 @@ def corpus(seed, n=60):
 
 def documents(spark, texts):
     """Includes columns whose names the operators use for themselves."""
-    rows = [(i, t, i, "x") for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows, "doc_id long, text string, fingerprint long, word string")
+    rows = [(i, t, i, "x", "y", "z", None) for i, t in enumerate(texts)]
+    return spark.createDataFrame(
+        rows, "doc_id long, text string, fingerprint long, word string, _id string, _md5 string, _fingerprint string"
+    )
 
 
 def plain_fingerprint(text):
