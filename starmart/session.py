@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """Return the cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or what the session was given as such.
 
     Checkpoints and intermediate tables go there so that a lost executor never
     loses data another stage needs.  A local session without the setting gets a
@@ -17,7 +17,7 @@ def shared_dir(spark: SparkSession) -> str:
     error, because a machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None)
+    base = sc.getConf().get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() or "").removeprefix("file:")
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError(
