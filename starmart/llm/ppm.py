@@ -1,10 +1,11 @@
 """Language-model scores by prediction by partial matching over bytes, beside a word-count baseline.
 
-A context trie holds which bytes follow the last few bytes of a text.  A byte is
-coded in the longest context that the trie knows.  If it never followed there,
-the model escapes to the next shorter one, where the bytes that the longer one
-offered are excluded.  Training texts give the counts once, so each context's
-whole distribution, escapes and exclusions included, is worked out in advance.
+A byte is coded in the longest context, of up to five bytes before it, that
+training texts hold.  If it never followed there, the model escapes to the next
+shorter one, where the bytes that the longer one offered are excluded.  What a
+byte costs depends on it and the five bytes before it alone, so costs are
+worked out once for each distinct gram of six bytes.  All contexts are kept, as
+rows: grams that share their latest three bytes of context are solved together.
 """
 
 from __future__ import annotations
@@ -22,11 +23,14 @@ from starmart.session import stored
 from starmart.sources.tables import read_source
 
 ORDER = 5
-CONTEXT_SHARE = 5e-6  # a context is kept if it precedes at least this share of the bytes: at most 200,000 of each length
+GRAM_SHARE = 2e-7  # the cost of a gram of at least this share of the bytes is looked up in memory: at most five million are
 WORD_SHARE = 1e-6  # a word of at least this share of the tokens is looked up in memory: at most a million are
 _END = 0xFF  # no byte of UTF-8: ends a text and stands before its start
 _PAD = bytes([_END]) * ORDER
 _BATCH = 4 << 20  # bytes handled at a time
+_SHORT = 2  # contexts up to this length are few, whatever the text, and every task has them
+_GROUP_BITS = 8 * (ORDER - _SHORT)  # a gram without these has the latest bytes of its context, one more than a short one
+_SOLVED = 1 << 20  # grams solved at a time, unless one group has more
 _WORDS_HELD = 1_000_000
 
 
@@ -57,13 +61,13 @@ def _coded(stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(coded)
 
 
-def _grams(stream: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct contexts with their next byte as numbers, and their counts.  The latest byte of a context comes first."""
+def _grams(stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each coded byte after its context as a number.  The latest byte of a context comes first."""
     at = _coded(stream, starts)
     gram = np.zeros(len(at), np.int64)
     for back in range(1, ORDER + 1):
         gram = gram << 8 | stream[at - back]
-    return np.unique(gram << 8 | stream[at], return_counts=True)
+    return gram << 8 | stream[at]
 
 
 def _merged(grams: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +96,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for stream, starts in _streams(split(batch.column(0))):
-            grams.append(_grams(stream, starts))
+            grams.append(np.unique(_grams(stream, starts), return_counts=True))
             if len(grams) > 8:
                 grams = [_merged(grams)]
         if len(words) > _WORDS_HELD:
@@ -103,74 +107,115 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": pa.nulls(len(keys), pa.binary()), "gram": pa.array(keys), "n": pa.array(n)})
 
 
+def _cut(grams: np.ndarray, longer: int) -> np.ndarray:
+    """Grams whose contexts lack their ``longer`` earliest bytes."""
+    return grams >> 8 * (longer + 1) << 8 | grams & 255
+
+
 @dataclass
-class ContextTrie:
-    """Distributions of all kept contexts.
+class Contexts:
+    """Contexts of one length, sorted, and the bytes that follow them.
 
-    ``symbol`` maps a byte to its column; bytes that training never saw share
-    the last.  ``child[c * width + s]`` is context ``c`` made longer by the
-    byte before it, -1 if that isn't kept.  ``log10[c * width + s]`` is what a
-    byte costs there.
+    ``rest`` and ``others`` count the bytes, all and distinct, that follow the
+    next shorter context but never this one.  A last entry that nothing equals
+    ends each sorted array.
     """
 
-    symbol: np.ndarray
-    width: int
-    child: np.ndarray
-    log10: np.ndarray
+    grams: np.ndarray
+    n: np.ndarray
+    contexts: np.ndarray
+    total: np.ndarray
+    distinct: np.ndarray
+    rest: np.ndarray
+    others: np.ndarray
 
     @classmethod
-    def build(cls, order: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray) -> ContextTrie:
-        """From the counts of next bytes by context; ``context`` has ``order`` bytes, the latest highest."""
-        seen = np.unique(byte)
-        symbol = np.full(256, len(seen), np.uint8)
-        symbol[seen] = np.arange(len(seen))
-        width, unseen = len(seen) + 1, 256 - len(seen)
-        nodes, place = np.unique(order.astype(np.int64) << 56 | context, return_inverse=True)
-        counts = np.zeros((len(nodes), width), np.float32)
-        counts[place, symbol[byte]] = n
-        child = np.full((len(nodes), width), -1, np.int32)
-        log10 = np.empty((len(nodes), width), np.float32)
-        escaped = np.zeros((len(nodes), width), np.float32)  # after an escape from this context
-        depth, path = nodes >> 56, nodes & ((1 << 56) - 1)
-        for k in range(ORDER + 1):
-            own = np.flatnonzero(depth == k)
-            c = counts[own].astype(np.float64)
-            known = c > 0
-            if k == 0:
-                after = np.zeros_like(c)
-                after[:, -1] = 1 / max(unseen, 1)
-            else:
-                parent = np.searchsorted(nodes, (k - 1) << 56 | path[own] >> 8)
-                child[parent, symbol[path[own] & 255]] = own
-                rest = np.where(known, 0, counts[parent])
-                total, distinct = rest.sum(axis=1, keepdims=True), (rest > 0).sum(axis=1, keepdims=True)
-                whole = np.maximum(total + distinct, 1)
-                # Where the shorter context has nothing new, it is escaped at no cost.
-                after = np.where(rest > 0, rest / whole, np.where(distinct > 0, distinct / whole, 1) * escaped[parent])
-                after[known] = 0
-            escaped[own] = after
-            total, distinct = c.sum(axis=1, keepdims=True), known.sum(axis=1, keepdims=True)
-            log10[own] = np.log10(np.maximum(np.where(known, c, distinct * after) / (total + distinct), 1e-30))
-        return cls(symbol, width, child.reshape(-1), log10.reshape(-1))
-
-    def scores(self, stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 probability of each text of a stream, its end included."""
-        at, symbols = _coded(stream, starts), self.symbol[stream].astype(np.int32)
-        node = np.zeros(len(at), np.int32)
-        deep = np.arange(len(at))
-        for back in range(1, ORDER + 1):
-            longer = self.child[node[deep] * self.width + symbols[at[deep] - back]]
-            deep = deep[longer >= 0]
-            node[deep] = longer[longer >= 0]
-        costs = self.log10[node * self.width + symbols[at]].astype(np.float64)
-        return np.add.reduceat(costs, starts - ORDER * np.arange(1, len(starts) + 1))
+    def build(cls, grams: np.ndarray, n: np.ndarray, shorter: Contexts | None) -> Contexts:
+        end = np.iinfo(np.int64).max
+        grams, place = np.unique(np.append(grams, end), return_inverse=True)
+        n = np.bincount(place, np.append(n, 0))
+        contexts, place = np.unique(grams >> 8, return_inverse=True)
+        total, distinct = np.bincount(place, n), np.bincount(place)
+        rest, others = np.zeros(len(contexts)), np.zeros(len(contexts))
+        if shorter:
+            above = np.searchsorted(shorter.contexts, contexts[:-1] >> 8)
+            rest[:-1] = shorter.total[above] - np.bincount(place[:-1], shorter.count(_cut(grams[:-1], 1)), len(contexts) - 1)
+            others[:-1] = shorter.distinct[above] - distinct[:-1]
+        return cls(grams, n, contexts, total, distinct, rest, others)
+
+    def count(self, grams: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.grams, grams)
+        return np.where(self.grams[at] == grams, self.n[at], 0)
+
+
+def _lengthen(levels: list[Contexts], grams: np.ndarray, n: np.ndarray, order: int) -> list[Contexts]:
+    """``levels`` and those up to ``order``, from grams with contexts of that length."""
+    levels = [*levels]
+    for k in range(len(levels), order + 1):
+        levels.append(Contexts.build(_cut(grams, order - k), n, levels[-1] if levels else None))
+    return levels
+
+
+def _log10(levels: list[Contexts], grams: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each gram."""
+    shorter = chance = None
+    for k, level in enumerate(levels):
+        own = _cut(grams, ORDER - k)
+        at = np.searchsorted(level.contexts, own >> 8)
+        n, total, distinct, rest, others = level.count(own), level.total[at], level.distinct[at], level.rest[at], level.others[at]
+        if k == 0:
+            after = np.full(len(grams), 1 / max(257 - len(level.grams), 1))  # bytes never seen share what is left
+        else:
+            # Where the shorter context has nothing new, it is escaped at no cost.
+            whole = np.maximum(rest + others, 1)
+            after = np.where(shorter > 0, shorter / whole, np.where(others > 0, others / whole, 1) * after)
+        coded = np.where(n > 0, n, distinct * after) / (total + distinct)
+        chance = coded if k == 0 else np.where(level.contexts[at] == own >> 8, coded, chance)
+        shorter = n
+    return np.log10(chance)
+
+
+def gram_costs(counts: DataFrame, short: list[Contexts], wanted: DataFrame) -> DataFrame:
+    """``gram`` and ``log10`` for the distinct grams of ``wanted``, by a model of the grams ``counts``."""
+    shared = counts.sparkSession.sparkContext.broadcast(short)
+
+    def solve(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        gram, n = rows["gram"].to_numpy(), rows["n"].to_numpy()
+        asked = gram[n == 0]
+        known = n > 0
+        costs = _log10(_lengthen(shared.value, gram[known], n[known], ORDER), asked)
+        return pa.record_batch({"gram": pa.array(asked), "log10": pa.array(costs)})
+
+    def solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            groups = batch["gram"].to_numpy() >> _GROUP_BITS
+            border = int(np.searchsorted(groups, groups[-1]))  # the last group may go on in the next batch
+            if border and size + border >= _SOLVED:
+                yield solve([*held, batch.slice(0, border)])
+                held, size, batch = [], 0, batch.slice(border)
+            held.append(batch)
+            size += len(batch)
+        if held:
+            yield solve(held)
+
+    rows = counts.select("gram", "n").unionAll(wanted.select("gram", F.lit(0).cast("long").alias("n")))
+    return rows.repartition(F.shiftright("gram", _GROUP_BITS)).sortWithinPartitions("gram").mapInArrow(solved, "gram long, log10 double")
 
 
 @dataclass
 class LanguageModel:
-    """``counts`` has every counted word with its number ``n``; the rest is of bounded size."""
+    """``counts`` has every counted word and ``grams`` every gram, with their numbers ``n``; the rest is of bounded size.
 
-    trie: ContextTrie
+    ``common`` and ``common_grams`` only save joins: scores don't depend on what they hold.
+    """
+
+    grams: DataFrame
+    short: list[Contexts]
+    common_grams: tuple[np.ndarray, np.ndarray]
     counts: DataFrame
     common: dict[bytes, float]
     tokens: int
@@ -182,7 +227,6 @@ class LanguageModel:
 
 def learn(docs: DataFrame, text_column: str = "text") -> LanguageModel | None:
     """A model of all texts of ``docs``, null ones as empty; none without rows."""
-    spark = docs.sparkSession
     counted = stored(
         docs.select(F.col(text_column).cast("binary"))
         .mapInArrow(_count, "word binary, gram long, n long")
@@ -194,35 +238,31 @@ def learn(docs: DataFrame, text_column: str = "text") -> LanguageModel | None:
     tokens, distinct = words.agg(F.sum("n"), F.count("*")).first()
     if not tokens:
         return None
-    # Every context's next bytes: a gram counts for its own context and for all shorter ones.
-    orders = F.explode(F.sequence(F.lit(0), F.lit(ORDER)))
-    grams = counted.where("gram IS NOT NULL").select("gram", "n", orders.alias("order"))
-    context = F.expr(f"shiftright(gram, 8 * ({ORDER} + 1 - order))")
-    follow = stored(
-        grams.groupBy("order", context.alias("context"), F.col("gram").bitwiseAND(255).alias("byte")).agg(F.sum("n").alias("n")), "contexts"
-    )
-    size = follow.where("order = 0").agg(F.sum("n")).first()[0]
-    kept = follow.groupBy("order", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= CONTEXT_SHARE * size)
-    rows = follow.join(kept.drop("total"), ["order", "context"]).toArrow()
-    trie = ContextTrie.build(*[rows[c].to_numpy() for c in ("order", "context", "byte", "n")])
-    model = LanguageModel(trie, words, {}, tokens, distinct)
+    grams = counted.where("gram IS NOT NULL").select("gram", "n")
+    cut = F.shiftleft(F.shiftright("gram", 8 * (ORDER - _SHORT + 1)), 8).bitwiseOR(F.col("gram").bitwiseAND(255))
+    rows = grams.groupBy(cut.alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    short = _lengthen([], rows["gram"].to_numpy(), rows["n"].to_numpy(), _SHORT)
+    costs = gram_costs(grams, short, grams.where(F.col("n") >= GRAM_SHARE * float(short[0].total[0]))).toArrow().sort_by("gram")
+    model = LanguageModel(grams, short, (costs["gram"].to_numpy(), costs["log10"].to_numpy()), words, {}, tokens, distinct)
     common = words.where(F.col("n") >= WORD_SHARE * tokens).select("word", model.log10(F.col("n")).alias("log10")).toArrow()
     model.common = dict(zip(common["word"].to_pylist(), common["log10"].to_pylist()))
     return model
 
 
-_SCORED = "struct<n_tokens: long, n_common: long, common: double, score: double, rare: array<binary>>"
+_SCORED = "struct<n_tokens: long, n_common: long, common: double, score: double, rare: array<binary>, grams: array<long>>"
 
 
 def _score_texts(text: Column, model: LanguageModel, spark) -> Column:
-    """Trie score, the common words' part of the baseline, and the other words."""
-    shared = spark.sparkContext.broadcast((model.trie, model.common))
+    """The common grams' part of the score, the common words' part of the baseline, and the other grams and words."""
+    keys, costs = model.common_grams
+    shared = spark.sparkContext.broadcast((np.append(keys, -1), np.append(costs, 0.0), model.common))
 
     @F.arrow_udf(_SCORED)
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie, common = shared.value
+        keys, costs, common = shared.value
         for batch in batches:
             lengths, sums, rare = [], [], []
+            scores, sizes, grams = [np.empty(0)], [np.zeros(1, np.int64)], [np.empty(0, np.int64)]
 
             def split(texts: pa.Array) -> Iterator[list[bytes]]:
                 for text in texts:
@@ -234,14 +274,22 @@ def _score_texts(text: Column, model: LanguageModel, spark) -> Column:
                     sums.append(sum(filter(None, costs)))
                     yield found
 
-            scores = [trie.scores(*stream) for stream in _streams(split(batch))]
+            for stream, starts in _streams(split(batch)):
+                found = _grams(stream, starts)
+                at = np.searchsorted(keys[:-1], found)
+                other = keys[at] != found
+                firsts = starts - ORDER * np.arange(1, len(starts) + 1)
+                scores.append(np.add.reduceat(np.where(other, 0, costs[at]), firsts))
+                sizes.append(np.add.reduceat(other, firsts, dtype=np.int64))
+                grams.append(found[other])
             others = np.array([len(r) for r in rare], np.int64)
             yield pa.StructArray.from_arrays(
                 [
                     pa.array(lengths, pa.int64()), pa.array(np.array(lengths, np.int64) - others), pa.array(sums, pa.float64()),
-                    pa.array(np.concatenate(scores) if scores else [], pa.float64()), pa.array(rare, pa.list_(pa.binary())),
+                    pa.array(np.concatenate(scores)), pa.array(rare, pa.list_(pa.binary())),
+                    pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(grams))),
                 ],
-                ["n_tokens", "n_common", "common", "score", "rare"],
+                ["n_tokens", "n_common", "common", "score", "rare", "grams"],
             )
 
     return scored(text.cast("binary"))
@@ -252,8 +300,8 @@ def score(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> D
 
     ``score`` is the log10 probability of the text's words, joined by single
     spaces, and its end.  ``base_score`` adds up smoothed log10 shares of the
-    words and the end among the training tokens.  Common words are looked up in
-    memory, all others by a join.  Null texts count as empty; columns of these
+    words and the end among the training tokens.  Common words and grams are
+    looked up in memory, all others by joins.  Null texts count as empty; columns of these
     names are replaced.
     """
     added = ("n_tokens", "n_known", "base_score", "score")
@@ -269,12 +317,16 @@ def score(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> D
         .groupBy(F.col("_at").alias("_rare_at"))
         .agg(F.count("n").alias("_known"), F.sum(model.log10(F.coalesce("n", F.lit(0)))).alias("_sum"))
     )
-    return scored.drop("rare").join(rare, F.col("_at") == F.col("_rare_at"), "left").select(
+    grams = scored.select("_at", F.explode("grams").alias("gram"))
+    costs = gram_costs(model.grams, model.short, grams.select("gram").distinct())
+    escaped = grams.join(costs, "gram").groupBy(F.col("_at").alias("_gram_at")).agg(F.sum("log10").alias("_cost"))
+    scored = scored.drop("rare", "grams").join(rare, F.col("_at") == F.col("_rare_at"), "left")
+    return scored.join(escaped, F.col("_at") == F.col("_gram_at"), "left").select(
         "_row.*",
         "n_tokens",
         (F.col("n_common") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         (F.col("common") + F.coalesce("_sum", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("_cost", F.lit(0.0))).alias("score"),
     )
 
 

@@ -126,13 +126,66 @@ def test_hilbert_neighbours_are_one_step_apart():
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def plain_stream(text):
+    return b"\xff" * 5 + b" ".join((text or "").encode().lower().split()) + b"\xff"
+
+
+def plain_chance(follow, context, byte):
+    """Chance of a byte: each context that training holds, from the longest on, offers bytes that longer ones didn't."""
+    chance, excluded = 1.0, set()
+    for start in range(len(context) + 1):
+        known = follow.get(context[start:], {})
+        offered = {b: n for b, n in known.items() if b not in excluded}
+        if offered:
+            whole = sum(offered.values()) + len(offered)
+            if byte in offered:
+                return chance * offered[byte] / whole
+            chance *= len(offered) / whole
+            excluded |= set(offered)
+    return chance / (256 - len(excluded))
+
+
+def plain_follow(texts):
+    follow = {}
+    for stream in map(plain_stream, texts):
+        for at in range(5, len(stream)):
+            for start in range(at - 5, at + 1):
+                follow.setdefault(stream[start:at], Counter())[stream[at]] += 1
+    return follow
+
+
+@pytest.mark.parametrize("share", [0, 1e-3, 1])
+def test_language_model_scores_match_a_plain_model(spark, monkeypatch, share):
+    """Whatever share of the grams is looked up in memory."""
+    monkeypatch.setattr(ppm, "GRAM_SHARE", share)
+    monkeypatch.setattr(ppm, "_SOLVED", 50)
+    texts = corpus(5)
+    docs = documents(spark, texts)
+    model = ppm.learn(docs.where("doc_id % 3 > 0"))
+    follow = plain_follow([t for i, t in enumerate(texts) if i % 3])
+    rows = ppm.score(docs, model).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        stream = plain_stream(texts[row.doc_id])
+        plain = sum(math.log10(plain_chance(follow, stream[at - 5 : at], stream[at])) for at in range(5, len(stream)))
+        assert row.score == pytest.approx(plain)
+
+
+def test_language_model_keeps_rare_contexts(spark):
+    """A word seen twice is known by its own contexts, however much other text there is."""
+    model = ppm.learn(documents(spark, ["zyxwvut", "zyxwvut"] + ["the same few words again and again " * 3000] * 10))
+    row = ppm.score(documents(spark, ["zyxwvut"]), model).first()
+    assert row.score > -8
+
+
 def test_language_model_baseline_and_distributions(spark):
     texts = corpus(4)
     docs = documents(spark, texts)
     model = ppm.learn(docs.where("doc_id % 3 > 0"))
-    chances = 10.0 ** model.trie.log10.reshape(-1, model.trie.width).astype(float)
-    chances[:, -1] *= 257 - model.trie.width  # the last column stands for each byte never seen
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
+    contexts = [r.context for r in model.grams.select(F.shiftright("gram", 8).alias("context")).distinct().limit(300).collect()] + [0]
+    grams = spark.createDataFrame([(c << 8 | b,) for c in contexts for b in range(256)], "gram long")
+    sums = ppm.gram_costs(model.grams, model.short, grams).groupBy(F.shiftright("gram", 8)).agg(F.sum(F.pow(F.lit(10.0), "log10"))).collect()
+    assert len(sums) == len(set(contexts)) and np.allclose([r[1] for r in sums], 1, atol=1e-4)
 
     tokens = lambda t: (t or "").encode().lower().split() + [b""]
     counts = Counter(w for i, t in enumerate(texts) if i % 3 for w in tokens(t))
