@@ -65,6 +65,26 @@ class Kind:
     score: float = 0.6
 
 
+# Characters of an account number by its country.
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers in groups of four; each ends where its country's do, whatever follows."""
+    def rest(length: int) -> str:
+        fours, last = divmod(length - 4, 4)
+        return f"(?: ?[A-Z0-9]{{4}}){{{fours}}}" + (f" ?[A-Z0-9]{{{last}}}" if last else "")
+
+    countries = (f"(?:{codes.replace(' ', '|')})[0-9]{{2}}{rest(length)}" for length, codes in _ACCOUNT_LENGTHS.items())
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(countries)})\b"
+
+
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 KINDS = (
     Kind(
@@ -93,7 +113,7 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _account_pattern(),
         lambda m: _mod_97(m) == 1,
         r"(?i)iban|account|konto|cuenta|compte",
     ),

@@ -79,6 +79,10 @@ def test_personal_data_matches_regular_expressions(spark):
     ("write to kim@mail.example, now", "write to [EMAIL], now"),
     ("account DE89 3704 0044 0532 0130 00.", "account [IBAN]."),
     ("DE88 3704 0044 0532 0130 00", "DE88 3704 0044 0532 0130 00"),
+    ("BE68 5390 0754 7034 BIC GKCCBEBB", "[IBAN] BIC GKCCBEBB"),
+    ("AT61 1904 3002 3457 3201 BIC", "[IBAN] BIC"),
+    ("ES91 2100 0418 4502 0005 1332 2024", "[IBAN] 2024"),
+    ("NO9386011117947 and FR14 2004 1010 0505 0001 3M02 606 PARIS", "[IBAN] and [IBAN] PARIS"),
     ("my SSN is 123-45-6789", "my SSN is [SSN]"),
     ("part 123-45-6789", "part 123-45-6789"),
     ("", ""),
