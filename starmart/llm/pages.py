@@ -4,8 +4,10 @@ The parser's events are cut into blocks, the lines of the rendered page.  Each
 block has a text-to-tag ratio: its characters by the tags that it took to mark
 them up.  The ratios are smoothed with a Gaussian over neighbouring blocks, so
 that a short paragraph between long ones keeps its place, and the blocks above
-a threshold form clusters.  The regions of the page that hold a cluster are
-kept; menus, forms and other parts marked as such never count.
+a threshold are dense.  Articles and the main part are kept whole where a page
+marks them.  On other pages the innermost container around all dense blocks and
+top headings is, with its short blocks.  Menus, forms and other parts marked as
+such never count.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ _SKIPPED = frozenset(
     "button select textarea dialog menu".split()
 )
 _REGIONS = frozenset(("article", "main"))
+_CONTAINERS = frozenset(("div", "section"))
 _SKIPPED_NAMES = re.compile(
     r"(ad|ads|advert|advertisement|adverts|sponsor|sponsored|promo|banner|menu|navbar|nav|navigation|breadcrumb|breadcrumbs|"
     r"header|footer|sidebar|comment|comments|notice|cookie|cookies|consent|popup|modal|newsletter|subscribe|share|social|"
@@ -42,40 +45,65 @@ _SIGMA = 1.0
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, tags, region)`` for each block outside skipped parts; region 0 is the page itself."""
+    """Collects ``(text, tags, region, container, top heading)`` for each block outside skipped parts.
+
+    Region 0 and container 0 are the page itself.  A container's number is
+    higher than those around it; ``around`` has the next outer one, and
+    ``ends`` the first number after those inside it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, skipped, region
-        self.blocks: list[tuple[str, int, int]] = []
+        self.open: list[tuple[str, bool, int, int, int]] = []  # tag, skipped, region, container of own text, of inner elements
+        self.blocks: list[tuple[str, int, int, int, bool]] = []
         self.regions = 0
+        self.around = [0]
+        self.ends: dict[int, int] = {}
+        self.heading = False
         self.text: list[str] = []
         self.tags = 0
 
-    def _state(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+    def _state(self) -> tuple[bool, int, int, int]:
+        return self.open[-1][1:] if self.open else (False, 0, 0, 0)
+
+    def _close(self, at: int) -> None:
+        for tag, _, _, _, inner in self.open[at:]:
+            if tag in _CONTAINERS:
+                self.ends[inner] = len(self.around)
+        del self.open[at:]
 
     def flush(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.blocks.append((text, self.tags, self._state()[1]))
+            _, region, container, _ = self._state()
+            self.blocks.append((text, self.tags, region, container, self.heading))
             self.tags = 0
         self.text = []
+        self.heading = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag not in _INLINE:
             self.flush()
+        if tag == "h1":
+            self.heading = True
         if tag == "br":
             self.text.append(" ")
         if tag in _VOID:
             return
-        skipped, region = self._state()
+        skipped, region, own, inner = self._state()
         if tag in _REGIONS and not region:
             self.regions += 1
             region = self.regions
         elif tag not in ("html", "body", "main"):
             skipped = skipped or tag in _SKIPPED or self._marked(attrs)
-        self.open.append((tag, skipped, region))
+        if tag in _CONTAINERS:
+            # Text right in a container is a line of the one around it.
+            own = inner
+            inner = len(self.around)
+            self.around.append(own)
+        elif tag not in _INLINE:
+            own = inner
+        self.open.append((tag, skipped, region, own, inner))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # In HTML the slash has no meaning: <div/> opens a division.
@@ -95,7 +123,7 @@ class _Blocks(HTMLParser):
             self.flush()
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                del self.open[at:]
+                self._close(at)
                 return
             if tag in _INLINE and self.open[at][0] not in _INLINE:
                 return  # a stray end tag closes nothing around it
@@ -105,9 +133,9 @@ class _Blocks(HTMLParser):
             self.text.append(data)
 
 
-def _clusters(blocks: list[tuple[str, int, int]]) -> np.ndarray:
+def _dense(blocks: list[tuple[str, int, int, int, bool]]) -> np.ndarray:
     """Whether each block's smoothed text-to-tag ratio reaches half the page's mean."""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in blocks])
+    ratios = np.array([len(text) / max(1, tags) for text, tags, *_ in blocks])
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * _SIGMA**2))
     weight = np.convolve(np.ones(len(ratios)), kernel)[3:-3]
@@ -116,23 +144,23 @@ def _clusters(blocks: list[tuple[str, int, int]]) -> np.ndarray:
 
 
 def main_text(html: str) -> str:
-    """The blocks of the page's content regions, joined by line ends."""
+    """The blocks of the page's content, joined by line ends."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.flush()
     blocks = parser.blocks
-    if any(region for *_, region in blocks):
-        blocks = [b for b in blocks if b[2]]
+    if any(b[2] for b in blocks):
+        return "\n".join(b[0] for b in blocks if b[2])
     if not blocks:
         return ""
-    dense = _clusters(blocks)
-    if blocks[0][2]:
-        # A marked region is kept whole: a short heading belongs to its article.
-        kept = {b[2] for b, d in zip(blocks, dense) if d}
-        return "\n".join(b[0] for b in blocks if b[2] in kept)
-    first, last = np.flatnonzero(dense)[[0, -1]]
-    return "\n".join(b[0] for b in blocks[first : last + 1])
+    first, last = np.flatnonzero(_dense(blocks) | np.array([b[4] for b in blocks]))[[0, -1]]
+    # What holds the first and the last of them holds all between.
+    container, other = blocks[first][3], blocks[last][3]
+    while container != other:
+        container, other = min(container, other), parser.around[max(container, other)]
+    end = parser.ends.get(container, len(parser.around))
+    return "\n".join(b[0] for b in blocks if container <= b[3] < end)
 
 
 def extract_text(html: Column) -> Column:

@@ -122,6 +122,9 @@ def test_length_histogram_answers_every_limit(spark):
     assert (empty.count(), token_counts.truncated_total(empty, 5), token_counts.length_quantile(empty, 0.5)) == (0, 0, None)
 
 
+LONG = ("word " * 120).strip()
+
+
 @pytest.mark.parametrize("html,text", [
     (None, ""),
     ("", ""),
@@ -131,6 +134,11 @@ def test_length_histogram_answers_every_limit(spark):
     ("<nav><a>menu</a></nav><main><p>Body</p><form>mail<input></form><div class='comments'><p>reader</p></div></main>", "Body"),
     ("<script>var a='</p><p>no</p>';</script><div id=sidebar>no</div><div class='ad-box'>no</div><div>" + "yes " * 40 + "</div>", ("yes " * 40).strip()),
     ("<header>no</header><article>short</article><aside>" + "no " * 99 + "</aside>", "short"),
+    ("<article>brief</article>" + f"<article>{LONG}</article>" * 9, "\n".join(["brief"] + [LONG] * 9)),
+    (f"<div><a>x</a></div><div><h2>A headline</h2>{f'<p>{LONG}</p>' * 12}<p>The end.</p><p>By Kim</p></div><div><a>y</a></div>",
+     "\n".join(["A headline"] + [LONG] * 12 + ["The end.", "By Kim"])),
+    (f"<h1>Top</h1><div>{f'<p>{LONG}' * 12}</div>", "\n".join(["Top"] + [LONG] * 12)),
+    (f"<div><div>Short</div><div>{LONG}</div></div>", f"Short\n{LONG}"),
 ])
 def test_main_text(spark, html, text):
     rows = spark.createDataFrame([(html,)], "html string").select(pages.extract_text(F.col("html"))).collect()
