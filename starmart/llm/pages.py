@@ -34,6 +34,7 @@ _SKIPPED = frozenset(
 )
 _REGIONS = frozenset(("article", "main"))
 _CONTAINERS = frozenset(("div", "section"))
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 _SKIPPED_NAMES = re.compile(
     r"(ad|ads|advert|advertisement|adverts|sponsor|sponsored|promo|banner|menu|navbar|nav|navigation|breadcrumb|breadcrumbs|"
     r"header|footer|sidebar|comment|comments|notice|cookie|cookies|consent|popup|modal|newsletter|subscribe|share|social|"
@@ -84,6 +85,10 @@ class _Blocks(HTMLParser):
         self.tags += 1
         if tag not in _INLINE:
             self.flush()
+        if tag == "body":
+            self._close(next((i for i, e in enumerate(self.open) if e[0] == "head"), len(self.open)))
+        elif tag not in _IN_HEAD:
+            self._end_head()
         if tag == "h1":
             self.heading = True
         if tag == "br":
@@ -109,6 +114,11 @@ class _Blocks(HTMLParser):
         # In HTML the slash has no meaning: <div/> opens a division.
         self.handle_starttag(tag, attrs)
 
+    def _end_head(self) -> None:
+        """The end tag of a head can be left out: whatever can't stand in it ends it."""
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     @staticmethod
     def _marked(attrs: list[tuple[str, str | None]]) -> bool:
         for name, value in attrs:
@@ -129,6 +139,8 @@ class _Blocks(HTMLParser):
                 return  # a stray end tag closes nothing around it
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self._state()[0]:
             self.text.append(data)
 

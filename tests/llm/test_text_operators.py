@@ -139,6 +139,9 @@ LONG = ("word " * 120).strip()
      "\n".join(["A headline"] + [LONG] * 12 + ["The end.", "By Kim"])),
     (f"<h1>Top</h1><div>{f'<p>{LONG}' * 12}</div>", "\n".join(["Top"] + [LONG] * 12)),
     (f"<div><div>Short</div><div>{LONG}</div></div>", f"Short\n{LONG}"),
+    ("<html><head><title>no</title><body><p>Body</p></body></html>", "Body"),
+    ("<head><meta charset=utf-8><title>no</title><p>Body</p>", "Body"),
+    ("<head><title>no</title>Bare text", "Bare text"),
 ])
 def test_main_text(spark, html, text):
     rows = spark.createDataFrame([(html,)], "html string").select(pages.extract_text(F.col("html"))).collect()
