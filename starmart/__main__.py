@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import sys
 
-from starmart.plans import history, ingest, landing, refresh, reports, silver, star, warehouse
+from starmart.plans import current_report, customers, history, ingest, landing, products, refresh, reports, silver, star, warehouse
 
-MODULES = (reports, history, landing, silver, star, warehouse, ingest, refresh)
+MODULES = (reports, current_report, customers, products, history, landing, silver, star, warehouse, ingest, refresh)
 
 
 def jobs() -> dict:

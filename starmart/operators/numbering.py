@@ -29,6 +29,7 @@ def number_members(
     order_by: Sequence[str],
     key: str = "key",
     partitions: int | None = None,
+    key_type: str = "int",
 ) -> DataFrame:
     """Add ``key`` = 1..N over distinct ``members``, ascending, nulls first.
 
@@ -68,6 +69,6 @@ def number_members(
     )
     return (
         tagged.join(F.broadcast(offsets), "_range")
-        .withColumn(key, (F.col("_offset") + F.col("_local")).cast("int"))
+        .withColumn(key, (F.col("_offset") + F.col("_local")).cast(key_type))
         .drop("_pos", "_range", "_local", "_offset")
     )

@@ -63,3 +63,36 @@ def heavy_products(landed: DataFrame, share: float = 0.01) -> DataFrame:
     return per_name.where(
         F.col("product_name").isNotNull() & (F.col("est_lines") >= F.lit(share) * total)
     ).select("product_name", "est_lines")
+
+
+# -- distinct members over any span of days ---------------------------------
+
+_SKETCH_SIZE = 14  # log2 of a sketch's registers: a standard error of 0.8 %
+_LEVELS = 16  # blocks of 1, 2, 4 ... days, the longest of 90 years
+
+
+def daily_members(rows: DataFrame, day: str, member: str) -> DataFrame:
+    """``(day, members)``: one mergeable sketch of the distinct members of each day, nulls left out."""
+    present = rows.where(F.col(day).isNotNull() & F.col(member).isNotNull())
+    return present.groupBy(F.col(day).alias("day")).agg(F.hll_sketch_agg(member, F.lit(_SKETCH_SIZE)).alias("members"))
+
+
+def members_between(daily: DataFrame, spans: DataFrame, first: str, last: str) -> DataFrame:
+    """``spans`` with ``members``, an estimate of the distinct members from day ``first`` to day ``last``.
+
+    ``daily`` are sketches by ``daily_members``.  They are merged into blocks of
+    1, 2, 4 ... days, and a span takes at most two blocks of each length, however
+    long it is.  Spans must be distinct; those without any member count 0.
+    """
+    level = F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))).alias("level")
+    width = F.pow(F.lit(2), F.col("level"))
+    blocks = daily.select(F.unix_date("day").alias("number"), "members", level)
+    blocks = blocks.groupBy("level", F.floor(F.col("number") / width).alias("block")).agg(F.hll_union_agg("members").alias("members"))
+    # The blocks that lie whole in the span: from the first one, up to one before the second.
+    start, stop = F.ceil(F.unix_date(first) / width), F.floor((F.unix_date(last) + 1) / width)
+    edges = spans.select(first, last, level).select(first, last, "level", start.alias("start"), stop.alias("stop")).where("start < stop")
+    # One at an odd place has no partner to form a block of the next level with.
+    alone = F.array(F.when(F.col("start") % 2 != 0, F.col("start")), F.when(F.col("stop") % 2 != 0, F.col("stop") - 1))
+    parts = edges.select(first, last, "level", F.explode(F.array_compact(alone)).alias("block"))
+    found = parts.join(blocks, ["level", "block"]).groupBy(first, last).agg(F.hll_sketch_estimate(F.hll_union_agg("members")).alias("members"))
+    return spans.join(found, [first, last], "left").fillna(0, ["members"])

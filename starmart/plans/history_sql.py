@@ -82,3 +82,35 @@ SELECT customer_email, CAST(row_number() OVER later AS INT) AS version, customer
   lead(landed_at) OVER later AS valid_to, lead(batch_id) OVER later IS NULL AS is_current
 FROM begun WINDOW later AS (PARTITION BY customer_email ORDER BY batch_id)
 """
+
+KEEP_SALES_REPORT_CURRENT_SQL = f"""
+WITH {_WINNERS},
+holding AS (SELECT DISTINCT sales_order_number, line_number, batch_id AS landing FROM winners),
+states AS (
+  -- Silver's rows of a line before each landing that holds it, and after it.
+  SELECT l.landing, -1 AS sign, s.order_date, s.product_name, s.quantity, s.gross_amount
+  FROM silver_current s JOIN (SELECT sales_order_number, line_number, min(landing) AS landing FROM holding GROUP BY ALL) l
+    ON s.sales_order_number = l.sales_order_number AND s.line_number = l.line_number
+  UNION ALL
+  SELECT x.landing, x.sign * coalesce(c.n, 1), w.order_date, w.product_name, w.quantity, w.gross_amount
+  FROM winners w
+  JOIN (SELECT landing, 1 AS sign, landing AS was, sales_order_number, line_number FROM holding
+        UNION ALL
+        SELECT a.landing, -1, b.landing, a.sales_order_number, a.line_number
+        FROM holding a ASOF JOIN holding b
+          ON a.sales_order_number = b.sales_order_number AND a.line_number = b.line_number AND a.landing > b.landing) x
+    ON x.was = w.batch_id AND x.sales_order_number = w.sales_order_number AND x.line_number = w.line_number
+  LEFT JOIN (SELECT sales_order_number, line_number, count(*) AS n FROM silver_current GROUP BY ALL) c
+    ON c.sales_order_number = w.sales_order_number AND c.line_number = w.line_number),
+moves AS (
+  SELECT landing, CAST(date_trunc('month', order_date) AS DATE) AS order_month, product_name, sum(sign) AS line_count,
+    sum(sign * coalesce(quantity, 0)) AS quantity, sum(sign * coalesce(gross_amount, 0)) AS sales_amount
+  FROM states GROUP BY ALL
+  UNION ALL
+  SELECT NULL, CAST(date_trunc('month', order_date) AS DATE), product_name, count(*), sum(coalesce(quantity, 0)), sum(coalesce(gross_amount, 0))
+  FROM silver_current GROUP BY ALL)
+SELECT order_month, product_name, CAST(sum(line_count) AS BIGINT) AS line_count, CAST(sum(quantity) AS BIGINT) AS quantity,
+  CAST(sum(sales_amount) AS DECIMAL(38,4)) AS sales_amount,
+  max(landing) FILTER (line_count <> 0 OR quantity <> 0 OR sales_amount <> 0) AS last_batch
+FROM moves GROUP BY order_month, product_name HAVING sum(line_count) > 0
+"""

@@ -55,6 +55,26 @@ def sales_by_weekday(star: Star) -> DataFrame:
     return _resum(dated, ["day_of_week", "is_weekend"])
 
 
+def sales_subtotals(star: Star) -> DataFrame:
+    """Lines and net sales by every subset of year, product and weekday, down to the grand total.
+
+    ``all_years``, ``all_products`` and ``all_weekdays`` tell a total from the
+    group of facts without that member, since both have a null there.
+    """
+    per_day = star.fact.groupBy("date_key", "product_key").agg(F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("sales"))
+    named = per_day.join(star.dim_date.select("date_key", "year", "day_of_week"), "date_key", "left")
+    named = named.join(star.dim_product, "product_key", "left")
+    # Summed once more, so that only one row of each combination is copied to the eight levels.
+    by = {"year": "all_years", "product_name": "all_products", "day_of_week": "all_weekdays"}
+    named = named.groupBy(*by).agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales"))
+    totals = named.cube(*by).agg(
+        *[F.grouping(column).cast("boolean").alias(flag) for column, flag in by.items()],
+        F.sum("lines").alias("line_count"),
+        F.sum("sales").cast("decimal(38,4)").alias("sales_amount"),
+    )
+    return totals.select(*by, *by.values(), "line_count", "sales_amount")
+
+
 def sales_by_customer(star: Star) -> DataFrame:
     """Per customer key (null key as one group) with the member's name and email."""
     per_key = star.fact.groupBy("customer_key").agg(
@@ -239,6 +259,11 @@ def sales_by_year_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_by_year_month(_star(spark, source_dir))
 
 
+def sales_subtotals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by every mix of year, product and weekday."""
+    return sales_subtotals(_star(spark, source_dir, products=True))
+
+
 def sales_by_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, tax and total per customer of the star."""
     return sales_by_customer(_star(spark, source_dir, customers=True))

@@ -44,6 +44,14 @@ FROM fact f JOIN dim_date d ON f.date_key = d.date_key
 GROUP BY d.day_of_week
 """
 
+SALES_SUBTOTALS_SQL = f"""
+WITH {STAR}
+SELECT d.year, p.product_name, d.day_of_week, grouping(d.year) = 1 AS all_years, grouping(p.product_name) = 1 AS all_products,
+  grouping(d.day_of_week) = 1 AS all_weekdays, count(*) AS line_count, CAST(sum(f.sales_amount) AS DECIMAL(38,4)) AS sales_amount
+FROM fact f LEFT JOIN dim_date d ON f.date_key = d.date_key LEFT JOIN dim_product p ON f.product_key = p.product_key
+GROUP BY CUBE (d.year, p.product_name, d.day_of_week)
+"""
+
 TOP_PRODUCTS_BY_REVENUE_SQL = f"""
 WITH {STAR},
 rev AS (SELECT f.product_key, p.product_name, CAST(sum(f.sales_amount) AS DECIMAL(38,4)) AS revenue
