@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.text import utc_date
 from starmart.operators.clean import clean_order_lines
 from starmart.operators.upsert import latest_per_key, merge_upsert, order_range
 from starmart.sources.schemas import ORDER_KEY, SILVER_COLUMNS
@@ -61,11 +62,11 @@ def daily_sales_watermarked(lines: DataFrame, delay_days: int = 7) -> DataFrame:
     days: it trails the latest order date by a day more than the delay, so as
     long as landings are read in order no line that counts finds its day
     closed.  Order dates after the landing day are left out; they would close
-    days too early.
+    days too early.  Days are those of UTC, whatever the session's zone.
     """
-    delay = F.date_diff("landed_at", "order_date")
+    delay = F.date_diff(utc_date("landed_at"), "order_date")
     cleaned = clean_order_lines(lines, carry=["landed_at"]).where(delay.between(0, delay_days))
-    timed = cleaned.withColumn("_event", F.col("order_date").cast("timestamp")).withWatermark(
+    timed = cleaned.withColumn("_event", F.timestamp_seconds(F.unix_date("order_date").cast("bigint") * 86_400)).withWatermark(
         "_event", f"{delay_days + 1} days"
     )
     per_day = timed.groupBy(F.window("_event", "1 day")).agg(
@@ -74,7 +75,7 @@ def daily_sales_watermarked(lines: DataFrame, delay_days: int = 7) -> DataFrame:
         F.sum(F.col("quantity") * F.col("unit_price")).alias("sales_amount"),
     )
     return per_day.select(
-        F.to_date(F.col("window.start")).alias("order_date"), "line_count", "quantity", "sales_amount"
+        utc_date("window.start").alias("order_date"), "line_count", "quantity", "sales_amount"
     )
 
 
