@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.clean import clean_order_lines
-from starmart.operators.upsert import latest_per_key
+from starmart.operators.upsert import latest_per_key, merge_upsert, order_range
 from starmart.plans.landing import LINE_ID
-from starmart.plans.silver import replay_landings
+from starmart.plans.silver import SILVER, replay_landings
+from starmart.session import stored
 from starmart.sources.schemas import ORDER_KEY, SILVER_COLUMNS
 from starmart.sources.tables import TableStore, read_source
 
 CHANGES = ("silver", "order_changes")
+WITHDRAWN = ("silver", "withdrawn_lines")
 _VALUES = [c for c in SILVER_COLUMNS if c not in (*ORDER_KEY, "etl_loaded_at")]
 _TOTAL = "decimal(38,4)"
 
@@ -137,6 +139,41 @@ def customer_names(landed: DataFrame) -> DataFrame:
     )
 
 
+# -- taking a landing back ---------------------------------------------------
+
+
+def lines_without_landing(first: DataFrame, landed: DataFrame, batch_id: int) -> DataFrame:
+    """Order lines that landing ``batch_id`` wrote last, each with the rows that it would have without it.
+
+    ``first`` is silver before all landings.  ``row`` is null for a line that
+    nothing else brought; a line that silver repeats has several rows.
+    """
+    lines = clean_order_lines(landed, F.col("landed_at"), carry=LINE_ID).dropna(subset=ORDER_KEY)
+    written = lines.groupBy(*ORDER_KEY).agg(F.max("batch_id").alias("last")).where(F.col("last") == batch_id).select(*ORDER_KEY)
+    written = stored(written, "withdrawn")
+    earlier = lines.where(F.col("batch_id") < batch_id).join(written, ORDER_KEY, "left_semi")
+    source = latest_per_key(earlier, ORDER_KEY, LINE_ID).select(*SILVER_COLUMNS)
+    rows = merge_upsert(first.join(written, ORDER_KEY, "left_semi").select(*SILVER_COLUMNS), source)
+    return written.join(rows.select(*ORDER_KEY, F.struct(*SILVER_COLUMNS).alias("row")), ORDER_KEY, "left")
+
+
+def withdraw_landing(store: TableStore, first: DataFrame, landed: DataFrame, batch_id: int) -> None:
+    """Make silver what it would be had landing ``batch_id`` never come, and list the order lines that this touches.
+
+    Only the ranges of orders that the landing touched are read and written.
+    Doing it again changes nothing.
+    """
+    changed = stored(lines_without_landing(first, landed, batch_id), "without-landing")
+
+    def restored(silver: DataFrame, rows: DataFrame) -> DataFrame:
+        kept = silver.join(rows.select(*ORDER_KEY).distinct(), ORDER_KEY, "left_anti")
+        return kept.select(*SILVER_COLUMNS).unionByName(rows.where("row IS NOT NULL").select("row.*"))
+
+    outcome = F.when(F.col("row").isNull(), "removed").otherwise("restored")
+    store.overwrite(changed.select(*ORDER_KEY, outcome.alias("outcome")).distinct(), *WITHDRAWN)
+    store.merge(changed, restored, order_range(), *SILVER)
+
+
 # -- jobs ------------------------------------------------------------------
 
 
@@ -154,6 +191,17 @@ def silver_change_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read(*CHANGES)
 
 
+def withdraw_landing_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver after all landings, with the largest one but the last taken back; the earliest on a tie."""
+    silver, landed = _tables(spark, source_dir)
+    store = TableStore(spark)
+    replay_landings(store, landed, initial=silver)
+    sizes = landed.groupBy("batch_id").count().where(F.col("batch_id") < landed.agg(F.max("batch_id")).scalar())
+    if largest := sizes.orderBy(F.desc("count"), "batch_id").first():
+        withdraw_landing(store, silver, landed, largest["batch_id"])
+    return store.read(*SILVER)
+
+
 def sales_restatement_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late lines and corrections moved each month's sales, month by month."""
     return restated_sales(*_tables(spark, source_dir))

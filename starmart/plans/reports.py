@@ -193,7 +193,7 @@ def products_bought_together(silver: DataFrame) -> DataFrame:
     baskets = (
         silver.where("sales_order_number IS NOT NULL AND line_number IS NOT NULL")
         .select("sales_order_number", trim_spaces("product_name").alias("product"))
-        .where("product <> ''")
+        .where("product IS NOT NULL")
         .distinct()
     )
     orders = baskets.groupBy("product").agg(F.count("*").alias("orders"))

@@ -107,7 +107,7 @@ GROUP BY e HAVING count(*) >= 2
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
 WITH baskets AS (
   SELECT DISTINCT sales_order_number AS basket, trim(product_name, ' ') AS product FROM silver_current
-  WHERE sales_order_number IS NOT NULL AND line_number IS NOT NULL AND trim(product_name, ' ') <> ''),
+  WHERE sales_order_number IS NOT NULL AND line_number IS NOT NULL AND product_name IS NOT NULL),
 orders AS (SELECT product, count(*) AS n FROM baskets GROUP BY product),
 pairs AS (
   SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders_together

@@ -55,3 +55,13 @@ stamped AS (SELECT * REPLACE (timezone('UTC', landed_at) AS etl_loaded_at) FROM
 {_MERGE.format(silver=SILVER_SELECT, rows="stamped")}
 SELECT * FROM merged
 """
+
+WITHDRAW_LANDING_SQL = REPLAY_LANDINGS_INTO_SILVER_SQL.replace(
+    "WITH ",
+    """WITH sizes AS (SELECT batch_id, count(*) AS n FROM main.landed_lines GROUP BY batch_id),
+landed_lines AS (
+  SELECT * FROM main.landed_lines WHERE batch_id IS DISTINCT FROM (
+    SELECT batch_id FROM sizes WHERE batch_id < (SELECT max(batch_id) FROM sizes) ORDER BY n DESC, batch_id LIMIT 1)),
+""",
+    1,
+)

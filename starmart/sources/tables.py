@@ -30,8 +30,8 @@ class TableStore:
     Each namespace (``silver``, ``gold``, ``wh`` ...) is a database whose
     location is ``<root>/<namespace>.db``; ``prefix`` keeps the database names
     of independent stores apart within one session.  Earlier versions stay on
-    disk for those who still read them until ``drop`` or ``close``, which
-    remove only what this object wrote.
+    disk for those who still read them until ``remove_replaced``, ``drop`` or
+    ``close``, which remove only what this object wrote.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, prefix: str | None = None):
@@ -39,6 +39,7 @@ class TableStore:
         self.root = (root or new_work_dir(spark, "tables")).rstrip("/")
         self.prefix = prefix if prefix is not None else f"sm{uuid.uuid4().hex[:8]}_"
         self._written: dict[tuple[str, str], list[str]] = {}
+        self._replaced: dict[str, float] = {}  # folders that no table reads any more, with the time since then
 
     # -- names -------------------------------------------------------------
     def database(self, namespace: str) -> str:
@@ -86,6 +87,7 @@ class TableStore:
         self._written.setdefault((namespace, table), []).append(version)
         df.write.parquet(version)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(namespace, table)} AS SELECT * FROM parquet.`{version}`")
+        self._mark_replaced(namespace, table, {version})
 
     def merge(
         self, source: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame], part: Column, namespace: str, table: str
@@ -125,14 +127,38 @@ class TableStore:
             f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM parquet.`{rows}` "
             f"LEFT SEMI JOIN (SELECT * FROM parquet.`{parts}` WHERE _merge > 0) USING (_merge, _part)"
         )
+        # No more merges than the table has parts.
+        merges = self.spark.read.parquet(parts).select("_merge").distinct().collect()
+        self._mark_replaced(namespace, table, {parts, *[f"{rows}/_merge={r[0]}" for r in merges]})
+
+    def _mark_replaced(self, namespace: str, table: str, in_use: set[str]) -> None:
+        for folder in self._written[namespace, table]:
+            if folder not in in_use:
+                self._replaced.setdefault(folder, time.time())
+
+    def remove_replaced(self, namespace: str, table: str, seconds: float) -> None:
+        """Delete what this object wrote and the table hasn't used for ``seconds``.
+
+        Queries that began reading the table earlier than that may fail.  After
+        each merge, this keeps the folders of a table that is merged into over and
+        over no more than its parts.
+        """
+        due = time.time() - seconds
+        written = self._written.get((namespace, table), [])
+        for folder in [f for f in written if self._replaced.get(f, due + 1) <= due]:
+            self._delete(folder)
+            written.remove(folder)
+            del self._replaced[folder]
+
+    def _delete(self, folder: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def drop(self, namespace: str, table: str) -> None:
         """Drop the table and delete the versions of it that this object wrote."""
         self.spark.sql(f"DROP VIEW IF EXISTS {self.name(namespace, table)}")
-        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
         for version in self._written.pop((namespace, table), []):
-            path = jvm.org.apache.hadoop.fs.Path(version)
-            path.getFileSystem(conf).delete(path, True)
+            self._delete(version)
 
     def close(self) -> None:
         """Drop every table that this object wrote."""

@@ -116,11 +116,18 @@ def upsert_micro_batch(store: TableStore, lines: DataFrame, table=("silver", "or
     store.merge(source, partial(merge_upsert, version_columns=LINE_ID), order_range(), *table)
 
 
-def run_silver_stream(store: TableStore, lines: DataFrame, checkpoint: str, table=("silver", "orders")) -> None:
-    """Upsert every micro-batch of the landing stream into silver."""
+def run_silver_stream(
+    store: TableStore, lines: DataFrame, checkpoint: str, table=("silver", "orders"), keep_seconds: float = 3600
+) -> None:
+    """Upsert every micro-batch of the landing stream into silver.
+
+    What a merge replaces is deleted after ``keep_seconds``, so that a long
+    stream doesn't fill the disk; no query on the table may take longer.
+    """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         upsert_micro_batch(store, batch, table)
+        store.remove_replaced(*table, keep_seconds)
 
     query = (
         lines.writeStream.foreachBatch(merge)

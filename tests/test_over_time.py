@@ -232,3 +232,23 @@ def test_customer_keys_never_move(spark, many_ranges):
             if pair not in want:
                 want[pair] = key = key + 1
     assert {(n or "", e or ""): k for k, (n, e) in seen.items()} == want
+
+
+def test_forecast_looks_back_only_and_beats_repetition(spark):
+    rng = random.Random(7)
+    end = day(400)
+    # Steady sales with noise: repeating the latest four weeks repeats their noise.
+    rows = [(f"P{p}", day(i), rng.choice([0, 0, 0, 9])) for p in range(20) for i in range(0, 401, 2)]
+    rows += [("New", day(399), 5), (None, day(3), 1), ("P0", None, 1), ("Void", day(3), None)]
+    schema = "product_name string, order_date date, quantity int"
+    got = {r.product_name: r for r in products.forecast_with_test(spark.createDataFrame(rows, schema), end).collect()}
+    assert set(got) == {f"P{p}" for p in range(20)} | {"Void"}
+
+    def units(name, since, until):
+        return sum(q or 0 for p, d, q in rows if p == name and d and day(since) < d <= day(until))
+
+    assert all(r.units_test == units(p, 372, 400) for p, r in got.items())
+    assert sum((r.forecast_test - r.units_test) ** 2 for r in got.values()) < sum((units(p, 344, 372) - r.units_test) ** 2 for p, r in got.items())
+    later = [(p, d, 1000 if d and d > day(372) else q) for p, d, q in rows]
+    again = {r.product_name: r for r in products.forecast_with_test(spark.createDataFrame(later, schema), end).collect()}
+    assert all(again[p].forecast_test == r.forecast_test for p, r in got.items()) and again["P1"].forecast_next > got["P1"].forecast_next

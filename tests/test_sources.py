@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import types as T
 
 from starmart.session import new_work_dir
-from starmart.sources.archives import fetch_uris, land_members, latest_archives, read_landed, split_lines, unzip_members
+from starmart.sources.archives import fetch_uris, land_members, latest_versions, read_landed, split_lines, unzip_members
 from starmart.sources.csv import parse_lines, scan_csv
 
 SMALL = T.StructType(
@@ -91,9 +91,9 @@ def test_unzip_skips_unsafe_and_non_csv_members(spark):
 def test_landing_replaces_same_named_members_only(spark):
     bronze = new_work_dir(spark, "bronze-test")
     first = archives_df(spark, [(1, {"1.csv": "one\n", "2.csv": "two\n"})])
-    land_members(unzip_members(latest_archives(first), keep=("fetched_at",)), bronze)
+    land_members(unzip_members(first, chosen=latest_versions(first), keep=("fetched_at",)), bronze)
     second = archives_df(spark, [(2, {"2.csv": "new two\n"})])
-    land_members(unzip_members(latest_archives(second), keep=("fetched_at",)), bronze)
+    land_members(unzip_members(second, chosen=latest_versions(second), keep=("fetched_at",)), bronze)
     got = sorted((r.member, r.archive_id, r.line) for r in read_landed(spark, bronze).collect())
     assert got == [("1.csv", 1, "one"), ("2.csv", 2, "new two")]
     land_members(unzip_members(second, keep=("fetched_at",)), bronze, replace_all=True)
@@ -105,16 +105,16 @@ def test_landing_replaces_same_named_members_only(spark):
 def test_empty_later_member_replaces_older(spark):
     bronze = new_work_dir(spark, "bronze-test")
     arch = archives_df(spark, [(1, {"1.csv": "old\n", "2.csv": "two\n"}), (2, {"1.csv": ""})])
-    land_members(unzip_members(latest_archives(arch), keep=("fetched_at",), markers=True), bronze)
+    land_members(unzip_members(arch, chosen=latest_versions(arch), keep=("fetched_at",), markers=True), bronze)
     assert [(r.member, r.line) for r in read_landed(spark, bronze).collect()] == [("2.csv", "two")]
     again = archives_df(spark, [(3, {"2.csv": ""})])
-    land_members(unzip_members(latest_archives(again), keep=("fetched_at",), markers=True), bronze)
+    land_members(unzip_members(again, chosen=latest_versions(again), keep=("fetched_at",), markers=True), bronze)
     assert read_landed(spark, bronze).count() == 0
 
 
 def test_latest_archive_wins_within_one_landing(spark):
     arch = archives_df(spark, [(1, {"1.csv": "old\n"}), (2, {"1.csv": "new\n"})])
-    got = [(r.archive_id, r.line) for r in unzip_members(latest_archives(arch), keep=("fetched_at",)).collect()]
+    got = [(r.archive_id, r.line) for r in unzip_members(arch, chosen=latest_versions(arch), keep=("fetched_at",)).collect()]
     assert got == [(2, "new")]
 
 

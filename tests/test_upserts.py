@@ -184,3 +184,20 @@ def test_merge_rewrites_only_the_touched_order_ranges(spark):
     assert all(before <= after for before, after in zip(files, files[1:]))
     store.close()
     assert not [f for _, _, names in os.walk(f"{store.root}/silver.db") for f in names if f.endswith(".parquet")]
+
+
+def test_many_merges_keep_few_folders(spark, tmp_path):
+    store = TableStore(spark, root=str(tmp_path))
+    store.overwrite(silver(spark), "silver", "orders")
+    for i in range(20):
+        # Orders of three ranges in turn.
+        batch = silver(spark, [f"SO{i % 3 + 1}000000,1,2021-01-05,Kim,kim@example.com,Bell,{i},2,0"], LATER)
+        store.merge(batch, merge_upsert, order_range(), "silver", "orders")
+        store.remove_replaced("silver", "orders", 0)
+    quantities = {r.sales_order_number: r.quantity for r in store.read("silver", "orders").where("sales_order_number LIKE 'SO%'").collect()}
+    assert quantities == {"SO1000000": 18, "SO2000000": 19, "SO3000000": 17}
+    assert store.row_count("silver", "orders") == 10
+    # One folder for each of the four ranges, and the list of them.
+    assert len(list(tmp_path.glob("silver.db/orders/*/_merge=*"))) == 4 and len(list(tmp_path.glob("silver.db/orders/parts-*"))) == 1
+    store.close()
+    assert not list(tmp_path.glob("silver.db/orders/**/*.parquet"))
