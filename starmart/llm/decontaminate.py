@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.joins import sized
 from starmart.session import stored
 from starmart.sources.tables import read_source
 
@@ -126,7 +125,8 @@ def passages(
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_column: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` whose text has no window of an item in it; null texts stay."""
     found = stored(passages(docs, items, text_column, **options).select(F.col("text_md5").alias("_md5")), "contaminated")
-    return docs.join(sized(found), F.md5(docs[text_column]) == found["_md5"], "left_anti")
+    # The list is the side held in memory, so documents are moved once and not sorted.
+    return docs.join(found.hint("shuffle_hash"), F.md5(docs[text_column]) == found["_md5"], "left_anti")
 
 
 def check_documents(spark, source_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ The parser's events are cut into blocks, the lines of the rendered page.  Each
 block has a text-to-tag ratio: its characters by the tags that it took to mark
 them up.  The ratios are smoothed with a Gaussian over neighbouring blocks, so
 that a short paragraph between long ones keeps its place, and the blocks above
-a threshold are dense.  Articles and the main part are kept whole where a page
-marks them.  On other pages the innermost container around all dense blocks and
-top headings is, with its short blocks.  Menus, forms and other parts marked as
-such never count.
+a threshold are dense.  They choose the content: of the elements marked as
+articles, those in or beside dense text are kept whole, unless all their text is
+in links, as that of teasers is.  If none does, it is the part marked as the main one, or else the
+innermost container around all dense blocks and top headings, with its short
+blocks.  Menus, forms and other parts marked as such never count.
 """
 
 from __future__ import annotations
@@ -32,35 +33,51 @@ _SKIPPED = frozenset(
     "head title script style noscript template svg math canvas iframe object audio video nav header footer aside form "
     "button select textarea dialog menu".split()
 )
-_REGIONS = frozenset(("article", "main"))
 _CONTAINERS = frozenset(("div", "section"))
 _IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
-_SKIPPED_NAMES = re.compile(
-    r"(ad|ads|advert|advertisement|adverts|sponsor|sponsored|promo|banner|menu|navbar|nav|navigation|breadcrumb|breadcrumbs|"
-    r"header|footer|sidebar|comment|comments|notice|cookie|cookies|consent|popup|modal|newsletter|subscribe|share|social|"
-    r"related|disqus)([-_].*)?",
-    re.I,
+# Words in the names of parts that aren't content, wherever they stand in a name.
+_SKIPPED_NAMES = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo banner menu nav navbar navigation breadcrumb breadcrumbs header "
+    "footer sidebar comment comments notice cookie cookies consent popup modal newsletter subscribe share social related disqus".split()
 )
+_BESIDE = frozenset("with has no without".split())  # a name with these is that of the part beside it
+_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# What a start tag ends if its end tag was left out, and the elements that this doesn't reach out of.
+_P_ENDS = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+    "hgroup hr li dd dt main menu nav ol p pre search section summary table ul".split()
+)
+_ENDED = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("option", "optgroup"), ({"option"}, {"select"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})),
+    "tr": ({"tr", "td", "th"}, {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"})),
+}
+_P_SCOPE = {"button", "caption", "table", "td", "th", "object", "template"}
 _SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 _SIGMA = 1.0
+_DENSE, _NEAR_DENSE = 0.5, 0.25  # shares of the mean ratio
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, tags, region, container, top heading)`` for each block outside skipped parts.
+    """Collects ``(text, tags, region, container, top heading, text outside links)`` for each block outside skipped parts.
 
-    Region 0 and container 0 are the page itself.  A container's number is
-    higher than those around it; ``around`` has the next outer one, and
-    ``ends`` the first number after those inside it.
+    Region 0 and container 0 are the page itself, region -1 is its main part, and
+    articles count from 1.  A container's number is higher than those around it;
+    ``around`` has the next outer one, and ``ends`` the first number after those
+    inside it.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int, int, int]] = []  # tag, skipped, region, container of own text, of inner elements
-        self.blocks: list[tuple[str, int, int, int, bool]] = []
-        self.regions = 0
+        self.blocks: list[tuple[str, int, int, int, bool, bool]] = []
+        self.articles = 0
         self.around = [0]
         self.ends: dict[int, int] = {}
-        self.heading = False
+        self.heading = self.plain = False
         self.text: list[str] = []
         self.tags = 0
 
@@ -76,10 +93,10 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         if text := " ".join("".join(self.text).split()):
             _, region, container, _ = self._state()
-            self.blocks.append((text, self.tags, region, container, self.heading))
+            self.blocks.append((text, self.tags, region, container, self.heading, self.plain))
             self.tags = 0
         self.text = []
-        self.heading = False
+        self.heading = self.plain = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -89,6 +106,10 @@ class _Blocks(HTMLParser):
             self._close(next((i for i, e in enumerate(self.open) if e[0] == "head"), len(self.open)))
         elif tag not in _IN_HEAD:
             self._end_head()
+        if tag in _ENDED:
+            self._end_open(*_ENDED[tag])
+        if tag in _P_ENDS:
+            self._end_open({"p"}, _P_SCOPE)
         if tag == "h1":
             self.heading = True
         if tag == "br":
@@ -96,11 +117,15 @@ class _Blocks(HTMLParser):
         if tag in _VOID:
             return
         skipped, region, own, inner = self._state()
-        if tag in _REGIONS and not region:
-            self.regions += 1
-            region = self.regions
-        elif tag not in ("html", "body", "main"):
-            skipped = skipped or tag in _SKIPPED or self._marked(attrs)
+        if tag == "article" and region < 1:
+            self.articles += 1
+            region = self.articles
+            skipped = skipped or self._marked(attrs, whole=True)
+        elif tag == "main":
+            region = region or -1
+        elif tag not in ("html", "body"):
+            # An article within another one is a reader's comment on it.
+            skipped = skipped or tag == "article" or tag in _SKIPPED or self._marked(attrs)
         if tag in _CONTAINERS:
             # Text right in a container is a line of the one around it.
             own = inner
@@ -119,11 +144,25 @@ class _Blocks(HTMLParser):
         if self.open and self.open[-1][0] == "head":
             self._close(len(self.open) - 1)
 
+    def _end_open(self, tags: set[str], scope: set[str]) -> None:
+        """End the outermost of ``tags`` that is open within the innermost of ``scope``."""
+        found = None
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] in tags:
+                found = at
+            elif self.open[at][0] in scope:
+                break
+        if found is not None:
+            self._close(found)
+
     @staticmethod
-    def _marked(attrs: list[tuple[str, str | None]]) -> bool:
+    def _marked(attrs: list[tuple[str, str | None]], whole: bool = False) -> bool:
+        """Whether names or roles say that this isn't content; with ``whole``, every word of a name has to."""
         for name, value in attrs:
-            if name in ("class", "id") and any(map(_SKIPPED_NAMES.fullmatch, (value or "").split())):
-                return True
+            if name in ("class", "id"):
+                for words in ({w.lower() for w in _WORDS.findall(n)} for n in (value or "").split()):
+                    if words & _SKIPPED_NAMES and not words & _BESIDE and not (whole and words - _SKIPPED_NAMES):
+                        return True
             if name == "hidden" or name == "role" and value in _SKIPPED_ROLES or name == "aria-hidden" and value == "true":
                 return True
         return False
@@ -143,16 +182,17 @@ class _Blocks(HTMLParser):
             self._end_head()
         if not self._state()[0]:
             self.text.append(data)
+            self.plain = self.plain or not data.isspace() and all(e[0] != "a" for e in self.open)
 
 
-def _dense(blocks: list[tuple[str, int, int, int, bool]]) -> np.ndarray:
-    """Whether each block's smoothed text-to-tag ratio reaches half the page's mean."""
+def _density(blocks: list[tuple[str, int, int, int, bool, bool]]) -> np.ndarray:
+    """Each block's smoothed text-to-tag ratio, as a share of the page's mean."""
     ratios = np.array([len(text) / max(1, tags) for text, tags, *_ in blocks])
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * _SIGMA**2))
     weight = np.convolve(np.ones(len(ratios)), kernel)[3:-3]
     smooth = np.convolve(ratios, kernel)[3:-3] / weight
-    return smooth >= smooth.mean() / 2
+    return smooth / smooth.mean()
 
 
 def main_text(html: str) -> str:
@@ -162,11 +202,13 @@ def main_text(html: str) -> str:
     parser.close()
     parser.flush()
     blocks = parser.blocks
-    if any(b[2] for b in blocks):
-        return "\n".join(b[0] for b in blocks if b[2])
     if not blocks:
         return ""
-    first, last = np.flatnonzero(_dense(blocks) | np.array([b[4] for b in blocks]))[[0, -1]]
+    density = _density(blocks)
+    regions = {b[2] for b, share in zip(blocks, density) if b[5] and share >= _NEAR_DENSE}
+    if chosen := {r for r in regions if r > 0} or regions & {-1}:
+        return "\n".join(b[0] for b in blocks if b[2] in chosen)
+    first, last = np.flatnonzero((density >= _DENSE) | np.array([b[4] for b in blocks]))[[0, -1]]
     # What holds the first and the last of them holds all between.
     container, other = blocks[first][3], blocks[last][3]
     while container != other:

@@ -10,6 +10,7 @@ rows: grams that share their latest three bytes of context are solved together.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -331,12 +332,21 @@ def score(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> D
 
 
 def score_documents(spark, source_dir: str) -> DataFrame:
-    """Scores of every document by a model of nine tenths of them."""
+    """Scores of every document by a model of nine tenths of them.
+
+    Where all documents are held out, every byte and end of a word counts as
+    equally likely.
+    """
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
     docs = read_source(spark, source_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
     model = learn(docs.where(~F.col("held_out")))
     if model is None:
-        raise ValueError("no documents to learn from")
+        words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", -1), "")
+        known, letters = F.lit(0).cast("long"), F.octet_length(F.array_join(words, " ")) + 1
+        return docs.select(
+            "doc_id", "held_out", (F.size(words) + 1).cast("long").alias("n_tokens"), known.alias("n_known"), known.alias("train_tokens"),
+            F.lit(0.0).alias("base_score"), (-letters * math.log10(256)).alias("score"),
+        )
     return score(docs, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -19,7 +19,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.joins import sized
 from starmart.operators.components import component_roots
 from starmart.session import stored
 from starmart.sources.tables import read_source
@@ -160,13 +159,14 @@ def drop_near_duplicates(
     listed = groups.groupBy(F.col(id_column).alias("_id")).agg(unsure.alias("_unsure"), F.bool_or(~first).alias("_dropped"))
     listed = stored(listed.where("_unsure OR _dropped"), "listed")
     same_id = docs[id_column].eqNullSafe(listed["_id"])
-    single = docs.join(sized(listed.select("_id")), same_id, "left_anti")
+    # The lists are the side held in memory, so documents are moved once and not sorted.
+    single = docs.join(listed.select("_id").hint("shuffle_hash"), same_id, "left_anti")
     unsure_ids = listed.where("_unsure").select("_id")
     if unsure_ids.isEmpty():
         return single
     kept = groups.where(first).select(F.col(id_column).alias("_kept"), F.col("fingerprint").alias("_kept_fingerprint"))
     # Packed, so that no column of the documents meets one of the same name.
-    again = docs.join(sized(unsure_ids), same_id, "left_semi").select(
+    again = docs.join(unsure_ids.hint("shuffle_hash"), same_id, "left_semi").select(
         F.struct("*").alias("_row"), F.col(id_column).alias("_id"), fingerprint(F.col(text_column), words_per_shingle).alias("_fingerprint")
     )
     again = again.join(kept, F.col("_id").eqNullSafe(F.col("_kept")) & (F.col("_fingerprint") == F.col("_kept_fingerprint")), "left_semi")

@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -243,3 +244,14 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
         assert 0.6 * docs.count() < after.count() <= docs.count(), name
         assert name == "token ids" or after.columns == docs.columns
         docs = after
+
+
+def test_language_model_without_training_text(spark, tmp_path):
+    schema = "doc_id long, text string"
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert ppm.score_documents(spark, f"{tmp_path}/none").collect() == []
+    held_out = [i for i in range(60) if crc32(str(i).encode()) % 10 == 0]
+    spark.createDataFrame([(i, "two words") for i in held_out], schema).write.parquet(f"{tmp_path}/held/documents.parquet")
+    rows = ppm.score_documents(spark, f"{tmp_path}/held").collect()
+    assert {tuple(r)[1:6] for r in rows} == {(True, 3, 0, 0, 0.0)} and len(rows) == len(held_out)
+    assert rows[0].score == pytest.approx(-10 * math.log10(256))

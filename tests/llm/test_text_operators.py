@@ -142,7 +142,21 @@ LONG = ("word " * 120).strip()
     ("<html><head><title>no</title><body><p>Body</p></body></html>", "Body"),
     ("<head><meta charset=utf-8><title>no</title><p>Body</p>", "Body"),
     ("<head><title>no</title>Bare text", "Bare text"),
+    ("<article><p class='notice'>Old<p>Body <b>one</b><p>Two</article>", "Body one\nTwo"),
+    ("<article><ul><li class=ad>no<li>yes<ul><li>inner</ul><li>last</ul><dl><dt class=promo>no<dd>yes</dl></article>", "yes\ninner\nlast\nyes"),
+    ("<article>Body<div class='reader-comments'>no</div><p id=siteNotice>no</p><div class=with-sidebar>yes</div></article>", "Body\nyes"),
+    (f"<div class='site-header'>no</div><div id=main-menu>no</div><p>{LONG}</p><div class='page-footer'>no</div>", LONG),
+    # An article of links and a reader's reply go; a tip marked as an article doesn't take the place of the real text.
+    (f"<article><h1>Top</h1><p>{LONG}</article>" + "<article><h2><a href=x>Other news</a></h2></article>" * 4, f"Top\n{LONG}"),
+    (f"<article><p>{LONG}</p><article>A reply</article></article>", LONG),
+    (f"<div><article>Tip</article>{'<p>x</p>' * 4}</div><div>{f'<p>{LONG}</p>' * 3}</div>", "\n".join(["Tip", *"xxxx", *[LONG] * 3])),
 ])
 def test_main_text(spark, html, text):
     rows = spark.createDataFrame([(html,)], "html string").select(pages.extract_text(F.col("html"))).collect()
     assert rows[0][0] == text
+
+
+def test_long_and_repeated_pages(spark):
+    html = "<article>" + "<p>some text" * 50_000 + "</article>"
+    rows = spark.createDataFrame([(html,), (html,), ("<p>" * 5000 + "end",)], "html string").select(pages.extract_text(F.col("html"))).collect()
+    assert [r[0] for r in rows] == ["\n".join(["some text"] * 50_000)] * 2 + ["end"]
