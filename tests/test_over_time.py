@@ -252,3 +252,29 @@ def test_forecast_looks_back_only_and_beats_repetition(spark):
     later = [(p, d, 1000 if d and d > day(372) else q) for p, d, q in rows]
     again = {r.product_name: r for r in products.forecast_with_test(spark.createDataFrame(later, schema), end).collect()}
     assert all(again[p].forecast_test == r.forecast_test for p, r in got.items()) and again["P1"].forecast_next > got["P1"].forecast_next
+
+
+def test_misspelt_names(spark):
+    counts = {"kim lee": 3, "kim leee": 3, "kin lee": 1, "kimlé": 2, "josé": 1, "jose\u0301": 1, "ab": 1, "x": 2, "harrowgate": 9}
+    names = [n for n, c in counts.items() for _ in range(c)] + ["HARROWGATT ", None, "", "  "]
+    counts["harrowgatt"] = 1
+    landed = spark.createDataFrame([(n.title() + " " if n and i % 2 else n,) for i, n in enumerate(names)], "customer_name string")
+    got = {tuple(r) for r in customers.misspelt_names(landed).collect()}
+    want = set()
+    for a in counts:
+        for b in counts:
+            if a != b and (-counts[a], a) < (-counts[b], b) and (d := distance(a, b)) <= 2:
+                want.add((a, b, d, counts[a], counts[b]))
+    assert got == want
+
+
+def test_jobs_without_rows(spark, tmp_path):
+    for name, schema in (("silver_current", SILVER_SCHEMA), ("landed_lines", LANDED), ("wh_dim_customer", "customer_key long, customer_name string, customer_email string"), ("wh_fact_sales", "customer_key long")):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    jobs = [
+        current_report.keep_sales_report_current_job, customers.keep_customer_keys_job, customers.fact_sales_with_name_history_job,
+        customers.misspelt_customer_names_job, customers.distinct_customers_any_period_job, products.sales_above_lowest_price_job,
+        products.product_sales_breaks_job, products.forecast_product_units_job,
+    ]
+    for job in jobs:
+        assert job(spark, str(tmp_path)).collect() == []
