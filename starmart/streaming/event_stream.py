@@ -17,6 +17,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 _EPOCH = "1970-01-01"
 _COUNTS = ["events", "purchases"]
 _VISIT = ["began", "ended", *_COUNTS]
+_VISITS_SCHEMA = "user_id bigint, " + ", ".join(f"{c} bigint" for c in _VISIT)
+MATCHES_SCHEMA = "user_id bigint, click_id bigint, clicked_at timestamp_ntz, purchase_id bigint, purchased_at timestamp_ntz"
 
 
 def _micros(time: str) -> Column:
@@ -55,8 +57,7 @@ def visits(events: DataFrame, gap_minutes: int = 30, delay: str = "10 minutes")
     rows = events.where("ts IS NOT NULL AND user_id IS NOT NULL").select(
         "user_id", _micros("ts").alias("began"), _micros("ts").alias("ended"), F.lit(1).cast("bigint").alias("events"), purchase.alias("purchases")
     )
-    kind = "user_id bigint, " + ", ".join(f"{c} bigint" for c in _VISIT)
-    parts = rows.mapInPandas(lambda frames: (_joined(frame, gap) for frame in frames), kind)
+    parts = rows.mapInPandas(lambda frames: (_joined(frame, gap) for frame in frames), _VISITS_SCHEMA)
     timed = parts.withColumn("time", F.timestamp_micros("ended")).withWatermark("time", delay)
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -72,7 +73,7 @@ def visits(events: DataFrame, gap_minutes: int = 30, delay: str = "10 minutes")
         yield held[over][["user_id", *_VISIT]]
 
     memory = ", ".join(f"{c} array<bigint>" for c in _VISIT)
-    return timed.groupBy("user_id").applyInPandasWithState(update, kind, memory, "append", GroupStateTimeout.EventTimeTimeout)
+    return timed.groupBy("user_id").applyInPandasWithState(update, _VISITS_SCHEMA, memory, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def run_visits(events: DataFrame, output_path: str, checkpoint: str, **settings: int | str) -> None:
@@ -82,7 +83,7 @@ def run_visits(events: DataFrame, output_path: str, checkpoint: str, **settings:
 
 def read_visits(spark: SparkSession, output_path: str, checkpoint: str) -> DataFrame:
     """Ended visits, and those still open as they stand in the stream's state."""
-    ended = spark.read.parquet(output_path)
+    ended = spark.read.schema(_VISITS_SCHEMA).parquet(output_path)
     held = spark.read.format("statestore").load(checkpoint)
     state = F.col("value.groupState")
     still_open = held.select(F.col("key.user_id").alias("user_id"), F.inline(F.arrays_zip(*[state[c].alias(c) for c in _VISIT])))
@@ -118,7 +119,7 @@ def purchases_after_clicks(clicks: DataFrame, purchases: DataFrame, hours: int =
 
 
 def run_purchases_after_clicks(clicks: DataFrame, purchases: DataFrame, output_path: str, checkpoint: str, **settings: int | str) -> None:
-    """Append matches to a folder until the available rows of both streams are read."""
+    """Append matches, of ``MATCHES_SCHEMA``, to a folder until the available rows of both streams are read."""
     _append(purchases_after_clicks(clicks, purchases, **settings), output_path, checkpoint)
 
 

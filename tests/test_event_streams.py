@@ -81,3 +81,15 @@ def test_purchases_after_clicks(spark, tmp_path, ahead):
     assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out").collect())) == sorted(want)
     kept = spark.read.format("statestore").option("joinSide", "left").load(f"{tmp_path}/state").count()
     assert kept < len(sides["click"]) / 2
+
+
+def test_few_events(spark, tmp_path):
+    for name, rows in (("one", [(1, START, 5, "click")]), ("none", [])):
+        folder = f"{tmp_path}/{name}"
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/in")
+        events = spark.readStream.schema(SCHEMA).parquet(f"{folder}/in")
+        event_stream.run_visits(events, f"{folder}/visits", f"{folder}/a")
+        assert [tuple(r) for r in event_stream.read_visits(spark, f"{folder}/visits", f"{folder}/a").collect()] == [(5, START, START, 1, 0)] * len(rows)
+        event_stream.run_purchases_after_clicks(events, events, f"{folder}/matches", f"{folder}/b")
+        found = spark.read.schema(event_stream.MATCHES_SCHEMA).parquet(f"{folder}/matches").collect()
+        assert len(found) == len(rows)  # both streams are the same events here, so each matches itself
