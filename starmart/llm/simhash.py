@@ -26,7 +26,7 @@ from starmart.sources.tables import read_source
 _BITS = 64
 _SEED = 42
 _SLICE = 1 << 16  # shingles whose bits are counted at a time
-_BLOCK = 1000  # fingerprints of one key that are compared with each other in one call
+_BLOCK = 1000  # about as many fingerprints of one key are compared with each other in one call
 
 
 def _fingerprint(text: bytes, words_per_shingle: int) -> int:
@@ -92,8 +92,11 @@ def _forest(values: np.ndarray, distance: int) -> list[dict[str, int]]:
 def near_links(values: DataFrame, distance: int) -> DataFrame:
     """``(src, dst)`` links that connect distinct ``value``s within ``distance`` bits.
 
-    A key shared by many fingerprints is cut into blocks and each pair of
-    blocks is compared on its own; a comparison returns a spanning forest
+    A key shared by many fingerprints is cut into blocks.  Fingerprints are
+    first compared within their block alone, which joins nearly all of a dense
+    group.  Then those that are still outside the main group of their key are
+    compared with the whole key, so the work grows with the few that are left
+    and not with the pairs of blocks.  Each comparison returns a spanning forest
     instead of all pairs.
     """
 
@@ -103,21 +106,34 @@ def near_links(values: DataFrame, distance: int) -> DataFrame:
         for batch in batches:
             yield pa.array([_forest(np.array(x, np.int64), distance) for x in batch.to_pylist()], kind)
 
+    def links(placed: DataFrame, *block: str) -> DataFrame:
+        # Spread by block, too: a key alone may hold a large share of all fingerprints.
+        groups = placed.repartition("key", *block).groupBy("key", *block).agg(F.collect_set("value").alias("values"))
+        return groups.where(F.size("values") > 1).select(F.inline(forest("values"))).distinct()
+
+    def part(n: Column, seed: int) -> Column:
+        return F.pmod(F.xxhash64("value", F.lit(seed)), F.ceil(n / _BLOCK)).cast("int")
+
     # Two keys may get the same hash: whatever meets is compared bit by bit.
     keys = [F.xxhash64(F.lit(i), F.col("value").bitwiseAND(F.lit(mask))) for i, mask in enumerate(covering_masks(distance))]
-    # One shuffle serves the count of each key and the join with it.
-    keyed = values.select("value", F.explode(F.array(*keys)).alias("key")).repartition("key")
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
-    return (
-        keyed.join(shared, "key")
-        .select("key", "value", F.pmod(F.xxhash64("value"), blocks).cast("int").alias("block"), blocks.alias("blocks"))
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .groupBy("key", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
-        .agg(F.collect_list("value").alias("values"))
-        .select(F.inline(forest("values")))
-        .distinct()
-    )
+    keyed = values.select("value", F.explode(F.array(*keys)).alias("key"))
+    large = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > _BLOCK), "large-keys")
+    placed = keyed.join(large, "key", "left").select("key", "value", part(F.coalesce("n", F.lit(1)), 0).alias("block"))
+    near = links(placed, "block")
+    if large.isEmpty():
+        return near
+
+    roots = component_roots(near)
+    members = keyed.join(large.select("key"), "key").join(roots, F.col("value") == F.col("node"), "left")
+    members = stored(members.select("key", "value", F.coalesce("root", "value").alias("root")), "members")
+    sizes = members.groupBy("key", "root").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("main"))
+    main = main.select("key", "n", F.col("main.root").alias("main"), (F.col("n") - F.col("main.n")).alias("n_left")).where("n_left > 0")
+    members = members.join(main, "key")
+    every = lambda n: F.explode(F.sequence(F.lit(0), (F.ceil(n / _BLOCK) - 1).cast("int")))
+    whole = members.select("key", "value", part(F.col("n"), 0).alias("block"), every(F.col("n_left")).alias("other"))
+    left = members.where("root <> main").select("key", "value", every(F.col("n")).alias("block"), part(F.col("n_left"), 1).alias("other"))
+    return roots.select(F.col("node").alias("src"), F.col("root").alias("dst")).unionByName(links(whole.unionByName(left), "block", "other"))
 
 
 def near_duplicate_groups(
@@ -134,7 +150,7 @@ def near_duplicate_groups(
         docs.select(F.col(id_column), fingerprint(F.col(text_column), words_per_shingle).alias("fingerprint")),
         "fingerprints",
     )
-    values = marked.groupBy(F.col("fingerprint").alias("value")).agg(F.min(id_column).alias("least"))
+    values = stored(marked.groupBy(F.col("fingerprint").alias("value")).agg(F.min(id_column).alias("least")), "values")
     roots = component_roots(near_links(values.select("value"), distance))
     rooted = values.join(roots, F.col("value") == F.col("node"), "left").select(
         "value", "least", F.coalesce("root", "value").alias("root")
