@@ -4,13 +4,13 @@ A window must occur whole, so each of its words is necessary and one is enough
 to find it.  Words are ordered by how often the documents use them, and a window
 is joined on its rarest word alone.  Its place in the window and the window's
 length tell where a match would have to lie; only there the words are compared.
-Everything is built from Spark SQL functions.
+A word of a text takes part with its neighbours alone, and only if a bit table
+of the windows' words lets it pass, so texts are never moved and any number of
+windows takes the same two scans.  Everything is built from Spark SQL functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from starmart.session import stored
 from starmart.sources.tables import read_source
 
 WINDOW = 10
-_BROADCAST_ROWS = 100_000  # rows of at most a window's words each
+_TABLE_BITS = 1 << 24  # two megabytes, however many words there are; a full table would only let more words pass
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -33,18 +33,18 @@ def _lower(word: Column) -> Column:
     return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(F.translate(word, _UPPER, _LOWER))
 
 
-def _parts(rows: DataFrame, by: str) -> Iterator[DataFrame]:
-    """``rows`` in parts that are small enough to broadcast."""
-    n = -(-rows.count() // _BROADCAST_ROWS)
-    for i in range(n):
-        yield F.broadcast(rows.where(F.pmod(F.xxhash64(by), F.lit(n)) == i) if n > 1 else rows)
+def _bit_table(words: DataFrame) -> Column:
+    """Bits as longs, with one set for each ``word``: a quick test that all of them pass and few others."""
+    spot = F.pmod(F.xxhash64("word"), F.lit(_TABLE_BITS))
+    marked = words.select(F.shiftright(spot, 6).alias("slot"), spot.alias("spot")).selectExpr("slot", "shiftleft(1L, int(spot % 64)) AS bits")
+    blank = words.sparkSession.range(_TABLE_BITS // 64).selectExpr("id AS slot", "0L AS bits")
+    slots = marked.unionByName(blank).groupBy("slot").agg(F.bit_or("bits").alias("bits"))
+    return slots.agg(F.array_sort(F.collect_list(F.struct("slot", "bits"))).alias("slots")).select("slots.bits").scalar()
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    whole = frames[0]
-    for frame in frames[1:]:
-        whole = whole.unionByName(frame)
-    return whole
+def _passes(word: Column, table: Column) -> Column:
+    spot = F.pmod(F.xxhash64(word), F.lit(_TABLE_BITS))
+    return F.getbit(F.get(table, F.shiftright(spot, 6).cast("int")), (spot % 64).cast("int")) == 1
 
 
 def _windows(items: DataFrame, item_column: str, text_column: str, size: int) -> DataFrame:
@@ -61,9 +61,9 @@ def _windows(items: DataFrame, item_column: str, text_column: str, size: int) ->
 
 def _with_rarest_word(windows: DataFrame, texts: DataFrame) -> DataFrame:
     """``(window, size, items, word, at)``: each window as text, with the word that the texts use least and its 0-based place."""
-    used = windows.select(F.explode("window").alias("word")).distinct()
+    used = _bit_table(windows.select(F.explode("window").alias("word")))
     spoken = texts.select(F.explode(_words(F.col("text"))).alias("word")).select(_lower(F.col("word")).alias("word"))
-    counts = _union([spoken.join(part, "word").groupBy("word").agg(F.count("*").alias("n")) for part in _parts(used, "word")])
+    counts = spoken.where(_passes(F.col("word"), used)).groupBy("word").agg(F.count("*").alias("n"))
     places = windows.select("window", F.posexplode("window").alias("at", "word")).join(counts, "word", "left")
     rarest = places.groupBy("window").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "at")).alias("rarest"))
     # A window with a word that no text has can't occur.
@@ -91,20 +91,16 @@ def passages(
     spoken = texts.select(F.md5("text").alias("text_md5"), _words(F.col("text")).alias("words")).select(
         "*", F.posexplode("words").alias("place", "spoken")
     )
-    spoken = spoken.withColumn("word", _lower(F.col("spoken")))
+    spoken = spoken.withColumn("word", _lower(F.col("spoken"))).where(_passes(F.col("word"), _bit_table(index)))
+    first = F.greatest(F.col("place") - (window - 1), F.lit(0))
+    near = spoken.select(
+        "text_md5", "word", "place", first.alias("first"), F.slice("words", first + 1, F.lit(2 * window - 1)).alias("near")
+    )
     start = F.col("place") - F.col("at")
     end = start + F.col("size")
-    # Compared as text, not element by element: the join then stays in generated
-    # code, which never copies the word list for each of its words.
-    same = _lower(F.array_join(F.slice("words", start + 1, F.col("size")), " ")) == F.col("window")
-    found = [
-        spoken.join(part, "word")
-        .where((start >= 0) & (end <= F.size("words")) & same)
-        .select("text_md5", start.alias("start"), end.alias("end"), "items")
-        for part in _parts(index, "word")
-    ]
-    if not found:
-        return docs.sparkSession.createDataFrame([], "text_md5 string, n_hit long, items array<string>")
+    # Compared as text, not element by element: the join then stays in generated code.
+    same = _lower(F.array_join(F.slice("near", F.greatest(start - F.col("first"), F.lit(0)) + 1, F.col("size")), " ")) == F.col("window")
+    found = near.join(index, "word").where((start >= 0) & same).select("text_md5", start.alias("start"), end.alias("end"), "items")
     covered = F.aggregate(
         F.array_sort("hits"),
         F.struct(F.lit(0).alias("n"), F.lit(0).alias("reach")),
@@ -115,8 +111,7 @@ def passages(
         lambda done: done["n"].cast("long"),
     )
     return (
-        _union(found)
-        .groupBy("text_md5")
+        found.groupBy("text_md5")
         .agg(F.collect_set(F.struct("start", "end")).alias("hits"), F.collect_set("items").alias("items"))
         .select("text_md5", covered.alias("n_hit"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
     )
