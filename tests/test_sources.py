@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import types as T
 
+from starmart.plans.ingest import land_archives
 from starmart.session import new_work_dir
 from starmart.sources.archives import fetch_uris, land_members, latest_versions, read_landed, split_lines, unzip_members
 from starmart.sources.csv import parse_lines, scan_csv
@@ -118,6 +119,14 @@ def test_latest_archive_wins_within_one_landing(spark):
     assert got == [(2, "new")]
 
 
+def test_archives_without_anything_to_land_are_passed_over(spark):
+    nothing = {"readme.txt": "x\n", "detail/1.csv": "y\n"}
+    for others, want in [([(1, {"1.csv": "one\n"})], [("1.csv", 1, 1, "one")]), ([], [])]:
+        bronze = new_work_dir(spark, "bronze-test")
+        land_archives(archives_df(spark, [*others, (2, nothing), (3, {})]), bronze)
+        assert [(r.member, r.archive_id, r.line_no, r.line) for r in read_landed(spark, bronze).collect()] == want
+
+
 def test_fetch_keeps_one_row_per_uri(spark):
     folder = new_work_dir(spark, "fetch-test")
     os.makedirs(folder)
