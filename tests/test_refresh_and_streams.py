@@ -22,6 +22,7 @@ from starmart.streaming.landing_stream import (
 )
 from tests.compare import canon
 from tests.golden import LOADED
+from tests.test_sources import archives_df
 
 
 def multiset(df):
@@ -65,6 +66,16 @@ def test_refresh_reports(clean_run):
     assert report["fact_audit"]["fact_rows"] >= report["fact_audit"]["missing_key_rows"] >= 0
 
 
+def test_refresh_passes_over_archives_without_orders(spark, sf0001, clean_run):
+    tables, _ = clean_run
+    store = fresh_store(spark, sf0001)
+    archives = read_source(spark, sf0001, "order_archives").select("archive_id", "fetched_at", "content")
+    archives = archives.unionByName(archives_df(spark, [(28, {"readme.txt": "x\n"})]))
+    refresh_star(store, archives, f"{store.root}/bronze", LOADED, current=current_tables(spark, sf0001))
+    for t in TABLES:
+        assert multiset(store.read(*t)) == tables[t], t
+
+
 def test_per_landing_replay_equals_collapsed(spark, sf0001):
     landed = read_source(spark, sf0001, "landed_lines").where(F.col("batch_id") <= 12)
     current = read_source(spark, sf0001, "silver_current")
