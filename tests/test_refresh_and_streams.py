@@ -66,12 +66,17 @@ def test_refresh_reports(clean_run):
     assert report["fact_audit"]["fact_rows"] >= report["fact_audit"]["missing_key_rows"] >= 0
 
 
-def test_refresh_passes_over_archives_without_orders(spark, sf0001, clean_run):
+@pytest.mark.parametrize("stop_after", [None, "silver"])
+def test_refresh_passes_over_archives_without_orders(spark, sf0001, clean_run, stop_after):
     tables, _ = clean_run
     store = fresh_store(spark, sf0001)
     archives = read_source(spark, sf0001, "order_archives").select("archive_id", "fetched_at", "content")
     archives = archives.unionByName(archives_df(spark, [(28, {"readme.txt": "x\n"})]))
-    refresh_star(store, archives, f"{store.root}/bronze", LOADED, current=current_tables(spark, sf0001))
+    current = current_tables(spark, sf0001)
+    if stop_after:
+        with pytest.raises(RefreshStopped):
+            refresh_star(store, archives, f"{store.root}/bronze", LOADED, stop_after=stop_after, current=current)
+    refresh_star(store, archives, f"{store.root}/bronze", LOADED, current=current)
     for t in TABLES:
         assert multiset(store.read(*t)) == tables[t], t
 
