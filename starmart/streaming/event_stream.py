@@ -7,17 +7,13 @@ results.  Rows must come in order of time up to ``delay``; later ones are droppe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 _EPOCH = "1970-01-01"
 _COUNTS = ["events", "purchases"]
-_VISIT = ["began", "ended", *_COUNTS]
-_VISITS_SCHEMA = "user_id bigint, " + ", ".join(f"{c} bigint" for c in _VISIT)
+_VISITS_SCHEMA = ", ".join(f"{c} bigint" for c in ["user_id", "began", "ended", *_COUNTS])
 MATCHES_SCHEMA = "user_id bigint, click_id bigint, clicked_at timestamp_ntz, purchase_id bigint, purchased_at timestamp_ntz"
 
 
@@ -49,8 +45,8 @@ def visits(events: DataFrame, gap_minutes: int = 30, delay: str = "10 minutes")
     A visit goes on while the next event comes at most ``gap_minutes`` after the
     one before.  Times are in microseconds.  Rows without a user or time are left
     out.  Events are first joined to parts of visits where they are read, so a
-    busy user sends few rows.  A user's open visits are kept as state, and a timer
-    returns them and frees it once no event can prolong them.
+    busy user sends few rows.  Open visits are kept as state, which is freed when
+    they are returned, once no event can prolong them.
     """
     gap = gap_minutes * 60_000_000
     purchase = F.coalesce(F.col("event_type") == "purchase", F.lit(False)).cast("bigint")
@@ -58,22 +54,16 @@ def visits(events: DataFrame, gap_minutes: int = 30, delay: str = "10 minutes")
         "user_id", _micros("ts").alias("began"), _micros("ts").alias("ended"), F.lit(1).cast("bigint").alias("events"), purchase.alias("purchases")
     )
     parts = rows.mapInPandas(lambda frames: (_joined(frame, gap) for frame in frames), _VISITS_SCHEMA)
-    timed = parts.withColumn("time", F.timestamp_micros("ended")).withWatermark("time", delay)
+    timed = parts.withColumn("time", F.timestamp_micros("began")).withWatermark("time", delay)
+    # Windows are joined when one begins no later than the other ends.
+    lasts = F.make_interval(secs=((F.col("ended") - F.col("began") + gap) / F.lit(1_000_000).cast("decimal(10,0)")).cast("decimal(18,6)"))
+    joined = timed.groupBy("user_id", F.session_window("time", lasts).alias("visit")).agg(*[F.sum(c).alias(c) for c in _COUNTS])
+    return joined.select("user_id", *_span("visit", gap), *_COUNTS)
 
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = pd.DataFrame(dict(zip(_VISIT, state.get if state.exists else [[]] * len(_VISIT))), dtype="int64").assign(user_id=key[0])
-        for frame in frames:
-            held = _joined(pd.concat([held, frame[held.columns]]).astype("int64"), gap)
-        over = held["ended"] + gap <= state.getCurrentWatermarkMs() * 1000
-        if (open_visits := held[~over]).empty:
-            state.remove()
-        else:
-            state.update(tuple(open_visits[c].tolist() for c in _VISIT))
-            state.setTimeoutTimestamp(int(open_visits["ended"].min() + gap) // 1000 + 1)
-        yield held[over][["user_id", *_VISIT]]
 
-    memory = ", ".join(f"{c} array<bigint>" for c in _VISIT)
-    return timed.groupBy("user_id").applyInPandasWithState(update, _VISITS_SCHEMA, memory, "append", GroupStateTimeout.EventTimeTimeout)
+def _span(window: str, gap: int) -> list[Column]:
+    """First and last event of a visit's window."""
+    return [F.unix_micros(f"{window}.start").alias("began"), (F.unix_micros(f"{window}.end") - gap).alias("ended")]
 
 
 def run_visits(events: DataFrame, output_path: str, checkpoint: str, **settings: int | str) -> None:
@@ -81,13 +71,14 @@ def run_visits(events: DataFrame, output_path: str, checkpoint: str, **settings:
     _append(visits(events, **settings), output_path, checkpoint)
 
 
-def read_visits(spark: SparkSession, output_path: str, checkpoint: str) -> DataFrame:
-    """Ended visits, and those still open as they stand in the stream's state."""
+def read_visits(spark: SparkSession, output_path: str, checkpoint: str, gap_minutes: int = 30) -> DataFrame:
+    """Ended visits, and those still open as they stand in the stream's state; with the gap that they were found by."""
     ended = spark.read.schema(_VISITS_SCHEMA).parquet(output_path)
     held = spark.read.format("statestore").load(checkpoint)
-    state = F.col("value.groupState")
-    still_open = held.select(F.col("key.user_id").alias("user_id"), F.inline(F.arrays_zip(*[state[c].alias(c) for c in _VISIT])))
-    return ended.unionByName(still_open.toDF("user_id", *_VISIT)).select(
+    # Both sums have the same name there, so fields are taken by position.
+    state = F.col("value").cast("struct<user_id: bigint, visit: struct<start: timestamp, end: timestamp>, events: bigint, purchases: bigint>")
+    still_open = held.select(state.alias("open")).select("open.user_id", *_span("open.visit", gap_minutes * 60_000_000), *[f"open.{c}" for c in _COUNTS])
+    return ended.unionByName(still_open).select(
         "user_id",
         _wall_clock("began").alias("session_start"),
         _wall_clock("ended").alias("session_end"),
