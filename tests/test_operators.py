@@ -13,6 +13,7 @@ from starmart.operators import sketches
 from starmart.operators.dimensions import dim_customer
 from starmart.operators.components import component_roots
 from starmart.operators.identity import identity_clusters
+from starmart.operators.lookups import lookup_key
 from starmart.operators.numbering import number_members
 from starmart.sources.tables import read_source
 
@@ -145,3 +146,19 @@ def test_component_roots_ignore_direction_repeats_and_nulls(spark):
     roots = component_roots(spark.createDataFrame(links, "src long, dst long"))
     assert {tuple(r) for r in roots.collect()} == {(5, 3), (4, 3), (9, 8)}
     assert component_roots(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_a_busy_customer_is_looked_up_by_many_tasks(spark):
+    settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "20k",
+                "adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "adaptive.skewJoin.skewedPartitionFactor": "2"}
+    for name, value in settings.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    try:
+        rows = spark.range(0, 100_000, 1, 8).select("id", F.when(F.col("id") % 10 > 0, "busy").otherwise(F.col("id").cast("string")).alias("name"))
+        dim = spark.createDataFrame([(2, "busy"), (1, "busy"), (3, "10"), (4, None)], "key int, name string")
+        found = lookup_key(rows, dim, [("name", "name")], "key")
+        assert Counter(r.key for r in found.collect()) == {1: 90_000, 3: 1, None: 9_999}
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(f"spark.sql.{name}")
