@@ -79,6 +79,13 @@ def test_merge_twice_equals_once(spark):
     assert rows(merge_upsert(once, source)) == rows(once)
 
 
+def test_only_the_sources_keys_are_grouped(spark):
+    target = spark.range(10_000).selectExpr("id AS key", "0 AS value")
+    merged = merge_upsert(target, spark.createDataFrame([(5, 1), (10_000, 2)], "key long, value int"), ["key"])
+    assert sorted(map(tuple, merged.collect())) == sorted([(i, int(i == 5)) for i in range(10_000)] + [(10_000, 2)])
+    assert "LeftSemi" in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_null_key_target_rows_stay(spark):
     target = silver(spark, GOLDEN_LINES + ["A8,,2021-01-01,x,y,z,1,1,1", "A8,,2021-01-01,x,y,z,1,1,1"])
     merged = merge_upsert(target, silver(spark, GOLDEN_LINES[:1], LATER))
