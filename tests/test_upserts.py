@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import conform_schema
-from starmart.operators.upsert import InvalidMergeSource, merge_upsert, order_range, replace_groups, require_valid_keys
+from starmart.operators.upsert import InvalidMergeSource, latest_per_key, merge_upsert, order_range, replace_groups, require_valid_keys
 from starmart.plans.silver import create_or_merge
 from starmart.plans.warehouse import conform_fact_sales, greatest_per_line, publish_fact
 from starmart.plans.star import build_star
@@ -208,3 +208,20 @@ def test_many_merges_keep_few_folders(spark, tmp_path):
     assert len(list(tmp_path.glob("silver.db/orders/*/_merge=*"))) == 4 and len(list(tmp_path.glob("silver.db/orders/parts-*"))) == 1
     store.close()
     assert not list(tmp_path.glob("silver.db/orders/**/*.parquet"))
+
+
+def test_an_upsert_shuffles_its_source_once(spark):
+    lines = spark.range(90).selectExpr("concat(' SO', id % 40) sales_order_number", "1 line_number", "id quantity", "id batch_id")
+    lines = lines.withColumn("sales_order_number", F.trim("sales_order_number"))
+    target = spark.range(20).selectExpr("concat('SO', id) sales_order_number", "1 line_number", "-1L quantity")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = merge_upsert(target, latest_per_key(lines, order_by=["batch_id"]))
+        got = {r.sales_order_number: r.quantity for r in merged.collect()}
+        plan = merged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == {f"SO{i}": i + 80 if i < 10 else i + 40 for i in range(40)}
+    # The plan shows what a shuffle reads only where it isn't used again.
+    assert plan.count("partial_max") == 1
