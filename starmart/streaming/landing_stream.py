@@ -113,7 +113,7 @@ def upsert_micro_batch(store: TableStore, lines: DataFrame, table=("silver", "or
     cleaned = clean_order_lines(lines, F.col("landed_at"), carry=LINE_ID)
     source = latest_per_key(cleaned, ORDER_KEY, LINE_ID, keep_order_columns=True)
     source = source.select(*SILVER_COLUMNS, *LINE_ID)
-    store.merge(source, partial(merge_upsert, version_columns=LINE_ID), order_range(), *table)
+    store.merge(source, partial(merge_upsert, version_columns=LINE_ID), order_range(), *table, keys=ORDER_KEY)
 
 
 def run_silver_stream(

@@ -9,15 +9,18 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators.upsert import merge_upsert
 from starmart.plans.refresh import REFRESH_STEPS, RefreshStopped, current_tables, refresh_star
 from starmart.plans.silver import SILVER, replay_landings
 from starmart.session import new_work_dir
 from starmart.sources.tables import TableStore, read_source
+from starmart.streaming import landing_stream
 from starmart.streaming.landing_stream import (
     daily_sales,
     run_daily_sales,
     run_daily_sales_watermarked,
     run_silver_stream,
+    upsert_micro_batch,
     versioned_silver,
 )
 from tests.compare import canon
@@ -116,6 +119,30 @@ def test_silver_stream_equals_replay_despite_restart(spark, sf0001):
     assert multiset(streamed) == multiset(expected.read(*SILVER))
 
 
+def test_a_stream_shuffles_what_landed_but_not_silver(spark, sf0001, monkeypatch):
+    plans = []
+
+    def planned(table, source, **options):
+        merged = merge_upsert(table, source, **options)
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return merged
+
+    monkeypatch.setattr(landing_stream, "merge_upsert", planned)
+    landed = read_source(spark, sf0001, "landed_lines")
+    store = TableStore(spark)
+    store.overwrite(versioned_silver(read_source(spark, sf0001, "silver_current")), *SILVER)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for lines in (landed.where("batch_id <= 300"), landed.where("batch_id > 300")):
+            upsert_micro_batch(store, lines)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    first, second = (plan.count("Exchange hashpartitioning") for plan in plans)
+    # Silver is read for two joins.
+    assert second == first - 2
+
+
 def test_daily_sales_stream_equals_batch(spark, sf0001):
     landed = read_source(spark, sf0001, "landed_lines")
     folder = new_work_dir(spark, "stream-src")

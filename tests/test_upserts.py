@@ -171,7 +171,8 @@ def test_only_the_greatest_fact_row_of_a_line_is_published(spark):
     assert got == [("A", 1, 4, 2), (None, 1, 1, 1), (None, 1, 1, 1)]
 
 
-def test_merge_rewrites_only_the_touched_order_ranges(spark):
+@pytest.mark.parametrize("keys", [(), schemas.ORDER_KEY])
+def test_merge_rewrites_only_the_touched_order_ranges(spark, keys):
     def lines(*orders):
         return spark.createDataFrame(orders, "sales_order_number string, line_number int, quantity int")
 
@@ -181,7 +182,7 @@ def test_merge_rewrites_only_the_touched_order_ranges(spark):
     expected = start
     files = []
     for source in (lines(("SO1000001", 1, 5)), lines(("SO1000001", 1, 6), ("SO1000002", 1, 1)), lines(("SO3000001", 1, 7)), start.limit(0), lines(("odd", 1, 9))):
-        store.merge(source, merge_upsert, order_range(), "silver", "lines")
+        store.merge(source, merge_upsert, order_range(), "silver", "lines", keys=keys)
         expected = merge_upsert(expected, source)
         assert rows(store.read("silver", "lines")) == rows(expected)
         root = f"{store.root}/silver.db/lines"
@@ -193,13 +194,14 @@ def test_merge_rewrites_only_the_touched_order_ranges(spark):
     assert not [f for _, _, names in os.walk(f"{store.root}/silver.db") for f in names if f.endswith(".parquet")]
 
 
-def test_many_merges_keep_few_folders(spark, tmp_path):
+@pytest.mark.parametrize("keys", [(), schemas.ORDER_KEY])
+def test_many_merges_keep_few_folders(spark, tmp_path, keys):
     store = TableStore(spark, root=str(tmp_path))
     store.overwrite(silver(spark), "silver", "orders")
     for i in range(20):
         # Orders of three ranges in turn.
         batch = silver(spark, [f"SO{i % 3 + 1}000000,1,2021-01-05,Kim,kim@example.com,Bell,{i},2,0"], LATER)
-        store.merge(batch, merge_upsert, order_range(), "silver", "orders")
+        store.merge(batch, merge_upsert, order_range(), "silver", "orders", keys=keys)
         store.remove_replaced("silver", "orders", 0)
     quantities = {r.sales_order_number: r.quantity for r in store.read("silver", "orders").where("sales_order_number LIKE 'SO%'").collect()}
     assert quantities == {"SO1000000": 18, "SO2000000": 19, "SO3000000": 17}
@@ -225,3 +227,19 @@ def test_an_upsert_shuffles_its_source_once(spark):
     assert got == {f"SO{i}": i + 80 if i < 10 else i + 40 for i in range(40)}
     # The plan shows what a shuffle reads only where it isn't used again.
     assert plan.count("partial_max") == 1
+
+
+def test_buckets_stay_when_settings_or_callers_change(spark):
+    store = TableStore(spark)
+    store.overwrite(expected := silver(spark), "silver", "orders")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for i, (count, keys) in enumerate([("5", schemas.ORDER_KEY), ("3", schemas.ORDER_KEY), ("7", ()), ("5", schemas.ORDER_KEY)]):
+            spark.conf.set("spark.sql.shuffle.partitions", count)
+            source = silver(spark, [f"A{n},1,2021-01-05,Kim,kim@example.com,Bell,{i},2,0" for n in range(i, 20)], LATER)
+            store.merge(source, merge_upsert, order_range(), "silver", "orders", keys=keys)
+            expected = merge_upsert(expected, source)
+            assert rows(store.read("silver", "orders")) == rows(expected)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert [r for r in spark.catalog.listTables(store.database("silver")) if r.name != "orders"] == []
