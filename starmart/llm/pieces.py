@@ -93,6 +93,14 @@ def encode(text: Column, model_path: str | None = None, end_id: bool = True) ->
     return ids(text)
 
 
+def decode_arrays(processor: sentencepiece.SentencePieceProcessor, ids: pa.Array) -> pa.Array:
+    """The text of each array of piece ids.
+
+    The library reads the ids from Arrow's memory: a Python object for each id would take far longer than decoding.
+    """
+    return pa.array([processor.decode(x.values.to_numpy() if x.is_valid else []) for x in ids], pa.string())
+
+
 def decode(ids: Column, model_path: str | None = None) -> Column:
     """The text that an array of piece ids stands for; null counts as no ids."""
     model = Path(model_path or default_model()).read_bytes()
@@ -101,7 +109,7 @@ def decode(ids: Column, model_path: str | None = None) -> Column:
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            yield pa.array([processor.decode(x.as_py() or []) for x in batch], pa.string())
+            yield decode_arrays(processor, batch)
 
     return text(ids)
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -108,6 +110,25 @@ def test_pieces_equal_the_library(spark, processor):
         assert (row.ids, row.decoded) == (ids, processor.decode(ids))
 
 
+def test_decoding_costs_little_more_than_the_library(processor):
+    text = "The quick brown fox jumps over the lazy dog, twice a day. " * 50
+    ids = [None, [], *[processor.encode(text)] * 400]
+    expected = [processor.decode(x or []) for x in ids]
+
+    def seconds(work):
+        times = []
+        for _ in range(5):
+            start = time.process_time()
+            work()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    for kind in (pa.int32(), pa.int64()):
+        arrays = pa.array([[1], *ids], pa.list_(kind))[1:]
+        assert pieces.decode_arrays(processor, arrays).to_pylist() == expected
+        assert seconds(lambda: pieces.decode_arrays(processor, arrays)) < 2 * seconds(lambda: [processor.decode(x or []) for x in ids])
+
+
 def test_length_histogram_answers_every_limit(spark):
     lengths = [int(x) for x in np.random.default_rng(4).integers(0, 5000, 400)] + [7] * 50 + [20_000, None]
     histogram = token_counts.length_histogram(spark.createDataFrame([(x,) for x in lengths], "n_tokens long")).cache()
